@@ -27,8 +27,8 @@ _WEEK_TS = "_week_ts"
 
 
 def watermark_delay(allowed_lateness_days: int) -> str:
-    """Watermark delay on the week start: the week itself, a day of spill past midnight, and the lateness."""
-    return f"{allowed_lateness_days + 8} days"
+    """Watermark delay on the week start: the lateness plus two weeks (the week itself, spill past midnight, margin)."""
+    return f"{allowed_lateness_days + 14} days"
 
 
 def funnel_updates(
