@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stylepulse.functions.expressions import safe_divide
@@ -58,21 +58,27 @@ def session_funnel(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_funnel_rates(counts)
 
 
-def approx_session_funnel(events: DataFrame, keys: Sequence[str], rsd: float = 0.02) -> DataFrame:
-    """Funnel with HyperLogLog++ session counts, for click logs too large to shuffle by session.
+def approx_session_funnel(events: DataFrame, keys: Sequence[str], lg_config_k: int = 12) -> DataFrame:
+    """Funnel with HyperLogLog session counts, for click logs too large to shuffle by session.
 
-    One aggregation keyed by the cell alone: each task merges small sketches
-    map-side, so only one sketch per cell and task crosses the network.  With
-    ``rsd=0.02`` about 95% of counts land within 4% of the exact value; a step
-    without sessions counts exactly 0.
+    One aggregation keyed by the cell alone, so no (cell, session) shuffle.
+    The DataSketches HLL sketch keeps small cells as compact exact lists and
+    only grows to ``2^lg_config_k`` registers for large ones, so memory per
+    cell follows its sessions; at 12 the relative standard error is about
+    1.6%.  A step without sessions counts exactly 0.
     """
     keys = list(keys)
     et = F.col("event_type")
     sid = F.col("session_id")
+
+    def approx(step: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(et == step, sid), lg_config_k)
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+
     counts = events.groupBy(*keys).agg(
-        F.approx_count_distinct(F.when(et == VIEW, sid), rsd).cast("bigint").alias("traffic_sessions"),
-        F.approx_count_distinct(F.when(et == CART, sid), rsd).cast("bigint").alias("atc_sessions"),
-        F.approx_count_distinct(F.when(et == BUY, sid), rsd).cast("bigint").alias("purchase_sessions"),
+        approx(VIEW).alias("traffic_sessions"),
+        approx(CART).alias("atc_sessions"),
+        approx(BUY).alias("purchase_sessions"),
     )
     return with_funnel_rates(counts)
 
@@ -97,6 +103,6 @@ def brand_week_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
     return session_funnel(events_with_products(events, products), ("week_start", "brand"))
 
 
-def approx_style_weekly(events: DataFrame, products: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_style_weekly(events: DataFrame, products: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Style weekly funnel with approximate session counts (same cells as ``style_weekly``)."""
-    return approx_session_funnel(events_with_products(events, products), STYLE_FUNNEL_KEYS, rsd)
+    return approx_session_funnel(events_with_products(events, products), STYLE_FUNNEL_KEYS, lg_config_k)

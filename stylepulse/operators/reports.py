@@ -3,7 +3,8 @@
 Pooled ("weighted") rates are ratios of sums, so they equal the rate of the
 pooled rows; the marts' own ratio columns are kept for cell-level views.
 Top-k lists use Spark's ``TakeOrderedAndProject`` (each task keeps only its
-best k rows) and number the at most k survivors afterwards.
+best k rows) and number the at most k survivors afterwards; windows without
+a partition key only ever see those k rows.
 """
 
 from __future__ import annotations
@@ -66,18 +67,32 @@ def _style_tiebreak() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in (*STYLE_KEY, "metric")]
 
 
+def _latest_week_top(index: DataFrame, flag: str, score: Column, k: int, as_of=None) -> DataFrame:
+    """Top ``k`` flagged rows of the table-wide latest week, in one ordered pass.
+
+    Ordering by week (latest first), then flag (set first), then score puts
+    the latest week's flagged rows at the head; its first row also carries
+    the latest week itself.  So one ``TakeOrderedAndProject`` of k rows
+    suffices, and the rows of earlier weeks or without the flag are dropped
+    from those k afterwards.
+    """
+    rows = index if as_of is None else index.filter(F.col("week_start") <= F.lit(as_of).cast("date"))
+    tiebreak = [score, *_style_tiebreak()]
+    head = rows.orderBy(F.col("week_start").desc_nulls_last(), F.col(flag).desc(), *tiebreak).limit(k)
+    latest = F.max("week_start").over(Window.partitionBy())
+    kept = head.withColumn("_latest", latest).filter((F.col("week_start") == F.col("_latest")) & F.col(flag))
+    ranked = kept.withColumn("rank", F.row_number().over(Window.orderBy(*tiebreak)).cast("bigint"))
+    return ranked.select(*TOP_COLUMNS)
+
+
 def top_emerging(index: DataFrame, k: int = 12, as_of=None) -> DataFrame:
     """Highest-scoring emerging rows of the latest week; both metrics compete in one list."""
-    rows = latest_snapshot(index, as_of).filter(F.col("is_emerging"))
-    order = [F.col("trend_index").desc_nulls_last(), *_style_tiebreak()]
-    return _ranked_top(rows, order, k).select(*TOP_COLUMNS)
+    return _latest_week_top(index, "is_emerging", F.col("trend_index").desc_nulls_last(), k, as_of)
 
 
 def top_fatiguing(index: DataFrame, k: int = 12, as_of=None) -> DataFrame:
     """Lowest-scoring fatiguing rows of the latest week; both metrics compete in one list."""
-    rows = latest_snapshot(index, as_of).filter(F.col("is_fatiguing"))
-    order = [F.col("trend_index").asc_nulls_last(), *_style_tiebreak()]
-    return _ranked_top(rows, order, k).select(*TOP_COLUMNS)
+    return _latest_week_top(index, "is_fatiguing", F.col("trend_index").asc_nulls_last(), k, as_of)
 
 
 def snapshot_report(index: DataFrame, k: int = 12, as_of=None) -> DataFrame:
