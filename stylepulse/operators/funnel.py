@@ -35,22 +35,33 @@ def with_funnel_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def session_funnel(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact distinct sessions per step for every cell of ``keys`` present in ``events``.
+SESSION_FLAGS = ("_viewed", "_carted", "_bought")
 
-    Steps are counted independently and in no order, so rates may exceed 1.
-    Rows of other event types still create a cell (possibly all zeros); NULL
-    keys form their own cells; NULL session ids are never counted.
-    """
-    keys = list(keys)
+
+def session_flags(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (cell, session) with a flag per funnel step the session reached in the cell."""
     et = F.col("event_type")
-    per_session = events.groupBy(*keys, "session_id").agg(
+    return events.groupBy(*keys, "session_id").agg(
         F.bool_or(et == VIEW).alias("_viewed"),
         F.bool_or(et == CART).alias("_carted"),
         F.bool_or(et == BUY).alias("_bought"),
     )
+
+
+def coarsen_session_flags(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Session flags of finer cells regrouped to coarser ``keys`` (a subset of the finer ones).
+
+    A session reaches a step in the coarse cell when it reached it in any of
+    the fine cells inside it, so the brand funnel follows from the style
+    funnel's session rows without touching the click log again.
+    """
+    return flags.groupBy(*keys, "session_id").agg(*[F.bool_or(f).alias(f) for f in SESSION_FLAGS])
+
+
+def count_flagged_sessions(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per cell: sessions that reached each step (NULL sessions never count), plus both rates."""
     has_session = F.col("session_id").isNotNull()
-    counts = per_session.groupBy(*keys).agg(
+    counts = flags.groupBy(*keys).agg(
         F.count_if(F.col("_viewed") & has_session).alias("traffic_sessions"),
         F.count_if(F.col("_carted") & has_session).alias("atc_sessions"),
         F.count_if(F.col("_bought") & has_session).alias("purchase_sessions"),
@@ -58,6 +69,16 @@ def session_funnel(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_funnel_rates(counts)
 
 
+def session_funnel(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact distinct sessions per step for every cell of ``keys`` present in ``events``.
+
+    Steps are counted independently and in no order, so rates may exceed 1.
+    Rows of other event types still create a cell (possibly all zeros); NULL
+    keys form their own cells; NULL session ids are never counted.
+    """
+    return count_flagged_sessions(session_flags(events, list(keys)), list(keys))
+
+
 def approx_session_funnel(events: DataFrame, keys: Sequence[str], lg_config_k: int = 12) -> DataFrame:
     """Funnel with HyperLogLog session counts, for click logs too large to shuffle by session.
 

@@ -15,7 +15,7 @@ from stylepulse.config import STYLE_KEY, TrendConfig
 from stylepulse.operators import funnel, reports, sales
 from stylepulse.operators.backtest import trend_table
 from stylepulse.sources import sinks
-from stylepulse.sources.staging import stage_products, stage_receipts
+from stylepulse.sources.staging import events_with_products, stage_products, stage_receipts
 from stylepulse.sources.tables import RAW_INPUTS, Inputs, missing_inputs, read_input
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ MART_NAMES = ("brand_weekly_funnel", "collection_health", "brand_weekly_performa
 TREND_TABLE = "brand_trend_index"
 EXTRACT_NAMES = ("brand_weekly_performance", "collection_health", "style_weekly", "brand_trend_index")
 SNAPSHOT_REPORT = "trend_snapshot"
+# Work table of the marts job: step flags per style cell and session.
+STYLE_SESSIONS = "style_session_flags"
 
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -68,7 +70,14 @@ def build_weekly_marts(spark: SparkSession, raw: Inputs, root: str) -> DataFrame
     Returns (mart_name, row_count).
     """
     products = stage_products(raw.products)
-    sinks.replace_table(funnel.brand_weekly_funnel(raw.web_events, raw.products), root, "mart", "brand_weekly_funnel")
+    # One pass over the click log: per (style cell, session) step flags, stored once;
+    # the style funnel counts them and the brand funnel regroups them to its coarser cell.
+    flags = funnel.session_flags(events_with_products(raw.web_events, raw.products), funnel.STYLE_FUNNEL_KEYS)
+    sinks.replace_table(flags, root, "work", STYLE_SESSIONS)
+    stored_flags = sinks.read_table(spark, root, "work", STYLE_SESSIONS)
+    brand_flags = funnel.coarsen_session_flags(stored_flags, funnel.BRAND_FUNNEL_KEYS)
+    brand_funnel = funnel.count_flagged_sessions(brand_flags, funnel.BRAND_FUNNEL_KEYS)
+    sinks.replace_table(brand_funnel, root, "mart", "brand_weekly_funnel")
     health = sales.collection_health(
         sales.collection_sales(sales.staged_order_lines(raw.shop_orders, raw.order_items), products),
         sales.collection_receipts(stage_receipts(raw.inventory_receipts), products),
@@ -79,7 +88,8 @@ def build_weekly_marts(spark: SparkSession, raw: Inputs, root: str) -> DataFrame
         sinks.read_table(spark, root, "mart", "collection_health"),
     )
     sinks.replace_table(perf, root, "mart", "brand_weekly_performance")
-    sinks.replace_table(funnel.style_weekly(raw.web_events, raw.products), root, "mart", "style_weekly")
+    style = funnel.count_flagged_sessions(stored_flags, funnel.STYLE_FUNNEL_KEYS)
+    sinks.replace_table(style, root, "mart", "style_weekly")
     rows = [(m, sinks.stored_row_count(spark, root, "mart", m)) for m in MART_NAMES]
     return _summary(spark, rows, "mart_name string, row_count bigint")
 

@@ -1,7 +1,8 @@
 """Stored tables and extracts.
 
-A job's tables live under one root folder in three layers, ``raw``, ``mart``
-and ``report``, each table a Parquet folder.  Every write fully replaces the
+A job's tables live under one root folder in layers, ``raw``, ``mart``,
+``report`` and ``work`` (intermediate tables shared by several marts), each
+table a Parquet folder.  Every write fully replaces the
 table, so a rerun after a failure leaves the same tables and never appends.
 Later stages read the stored tables back, which also cuts the lineage between
 stages.  Extracts are headed CSV folders for BI tools.
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LAYERS = ("raw", "mart", "report")
+LAYERS = ("raw", "mart", "report", "work")
 
 # CSV options for extracts: quotes doubled inside quoted fields, text kept
 # exactly (no trimming), NULL as an empty field, empty text as "".

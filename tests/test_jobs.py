@@ -77,3 +77,15 @@ def test_merged_log_is_written_in_time_order(spark, small):
     ts = [r.ts for r in merged.select("ts").collect()]
     assert ts == sorted(ts)
     assert merged.filter(~F.col("event_type").isin("page_view", "add_to_cart", "purchase")).count() == 0
+
+
+def test_stored_marts_equal_the_direct_queries(spark, data_dir, scratch):
+    from compare import diff
+
+    folder = os.path.join(data_dir, "odd") if os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "sf0.001")
+    jobs.build_weekly_marts(spark, Inputs(spark, folder), scratch)
+    for name in jobs.MART_NAMES:
+        stored = sinks.read_table(spark, scratch, "mart", name)
+        direct = getattr(queries, f"{name}_query")(spark, folder)
+        assert stored.columns == direct.columns
+        assert diff([tuple(r) for r in stored.collect()], [tuple(r) for r in direct.collect()]) == ""
