@@ -19,6 +19,15 @@ def safe_divide(n: Column | str, d: Column | str) -> Column:
     return F.try_divide(_col(n).cast("double"), _col(d).cast("double"))
 
 
+# Money is summed as exact decimals, so totals do not depend on row order or partitioning.
+MONEY = "decimal(38,6)"
+
+
+def money_sum(c: Column | str) -> Column:
+    """Exact sum of a money column (summed as ``DECIMAL(38,6)``), returned as a double."""
+    return F.sum(_col(c).cast(MONEY)).cast("double")
+
+
 def week_start(d: Column | str) -> Column:
     """Monday on or before the date (or the calendar day of a timestamp), as a DATE."""
     return F.trunc(_col(d).cast("date"), "week")

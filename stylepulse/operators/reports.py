@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stylepulse.config import STYLE_KEY
-from stylepulse.functions.expressions import safe_divide
+from stylepulse.functions.expressions import money_sum, safe_divide
 
 TOP_COLUMNS = (*STYLE_KEY, "rank", "metric", "week_start", "trend_index", "traffic_sessions", "lead_time_weeks")
 
@@ -132,9 +132,13 @@ def lead_time_histogram(index: DataFrame, keys: Sequence[str] = STYLE_KEY, bin_w
     return binned.groupBy("lead_time_bin").agg(F.count(F.lit(1)).alias("series_count"))
 
 
-def pooled_ratio(df: DataFrame, keys: Sequence[str], num: str, den: str, name: str) -> DataFrame:
-    """Per group: sums of ``num`` and ``den`` and their ratio (NULL when the divisor is NULL or 0)."""
-    sums = df.groupBy(*keys).agg(F.sum(num).alias(num), F.sum(den).alias(den))
+def pooled_ratio(df: DataFrame, keys: Sequence[str], num: str, den: str, name: str, money: bool = False) -> DataFrame:
+    """Per group: sums of ``num`` and ``den`` and their ratio (NULL when the divisor is NULL or 0).
+
+    With ``money`` both sums are exact decimal sums (see ``money_sum``).
+    """
+    total = money_sum if money else F.sum
+    sums = df.groupBy(*keys).agg(total(num).alias(num), total(den).alias(den))
     return sums.withColumn(name, safe_divide(num, den))
 
 
@@ -155,7 +159,7 @@ def weighted_return_rate(health: DataFrame, keys: Sequence[str] = ("region", "ca
 
 def weighted_discount_dependency(health: DataFrame, keys: Sequence[str] = ("region", "category")) -> DataFrame:
     """Revenue of marked-down lines over gross revenue, summed within each group."""
-    return pooled_ratio(health, keys, "revenue_discounted", "revenue_gross", "weighted_discount_dependency")
+    return pooled_ratio(health, keys, "revenue_discounted", "revenue_gross", "weighted_discount_dependency", money=True)
 
 
 def kpi_strip(perf: DataFrame, health: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def kpi_strip(perf: DataFrame, health: DataFrame) -> DataFrame:
         F.sum("purchase_sessions").alias("_buy"),
     ).select("traffic_sessions", "_atc", "_buy", *[F.lit(None).cast(t).alias(c) for c, t in (("revenue", "double"), ("_ret", "bigint"), ("_sold", "bigint"))])
     h = health.agg(
-        F.sum("revenue_gross").alias("revenue"),
+        money_sum("revenue_gross").alias("revenue"),
         F.sum("units_returned").alias("_ret"),
         F.sum("units_sold").alias("_sold"),
     ).select(*[F.lit(None).cast(t).alias(c) for c, t in (("traffic_sessions", "bigint"), ("_atc", "bigint"), ("_buy", "bigint"))], "revenue", "_ret", "_sold")
@@ -214,7 +218,7 @@ def funnel_trend(perf: DataFrame) -> DataFrame:
 def promo_sensitivity(perf: DataFrame, health: DataFrame, keys: Sequence[str] = ("brand",)) -> DataFrame:
     """Pooled conversion rate against pooled discount dependency, one point per key."""
     conv = pooled_ratio(perf, keys, "purchase_sessions", "traffic_sessions", "conversion_rate")
-    dep = pooled_ratio(health, keys, "revenue_discounted", "revenue_gross", "discount_dependency")
+    dep = pooled_ratio(health, keys, "revenue_discounted", "revenue_gross", "discount_dependency", money=True)
     joined = conv.join(dep, list(keys), "left")
     return joined.select(*keys, "conversion_rate", "discount_dependency")
 
@@ -236,7 +240,9 @@ def sell_through_heatmap(health: DataFrame) -> DataFrame:
 
 def markdown_dependency(health: DataFrame) -> DataFrame:
     """Pooled discount dependency by brand and collection."""
-    return pooled_ratio(health, ("brand", "collection"), "revenue_discounted", "revenue_gross", "discount_dependency")
+    return pooled_ratio(
+        health, ("brand", "collection"), "revenue_discounted", "revenue_gross", "discount_dependency", money=True
+    )
 
 
 def returns_watchlist(health: DataFrame, min_units: int = 1, k: int = 25) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stylepulse.functions.expressions import safe_divide
+from stylepulse.functions.expressions import money_sum, safe_divide
 from stylepulse.operators.funnel import BRAND_FUNNEL_KEYS
 from stylepulse.sources.staging import (
     enrich_with_products,
@@ -43,8 +43,8 @@ def collection_sales(lines: DataFrame, products: DataFrame, markdown_cutoff: flo
     gross = F.col("gross_revenue")
     return enriched.groupBy(*COLLECTION_KEYS).agg(
         F.sum("quantity").alias("units_sold"),
-        F.sum(gross).alias("revenue_gross"),
-        F.sum(F.when(F.col("markdown_pct") > markdown_cutoff, gross).otherwise(F.lit(0.0))).alias(
+        money_sum(gross).alias("revenue_gross"),
+        money_sum(F.when(F.col("markdown_pct") > markdown_cutoff, gross).otherwise(F.lit(0.0))).alias(
             "revenue_discounted"
         ),
         F.sum("is_returned").alias("units_returned"),
@@ -99,8 +99,8 @@ def brand_sales_rollup(health: DataFrame) -> DataFrame:
     """
     return health.groupBy(*BRAND_FUNNEL_KEYS).agg(
         F.sum("units_sold").alias("units_sold"),
-        F.sum("revenue_gross").alias("revenue_gross"),
-        F.sum("revenue_discounted").alias("revenue_discounted"),
+        money_sum("revenue_gross").alias("revenue_gross"),
+        money_sum("revenue_discounted").alias("revenue_discounted"),
         F.sum("units_returned").alias("units_returned"),
         F.avg("avg_markdown_pct").alias("avg_markdown_pct"),
         F.avg("discount_dependency").alias("discount_dependency"),

@@ -20,6 +20,11 @@ def _div(n: str, d: str) -> str:
     return f"(CASE WHEN ({d}) IS NULL OR ({d}) = 0 THEN NULL ELSE CAST(({n}) AS DOUBLE) / ({d}) END)"
 
 
+def _msum(x: str) -> str:
+    """Exact money sum, as the library computes it."""
+    return f"CAST(SUM(CAST({x} AS DECIMAL(38,6))) AS DOUBLE)"
+
+
 def _cols(cols, prefix: str = "") -> str:
     return ", ".join(f"{prefix}{c}" for c in cols)
 
@@ -72,8 +77,8 @@ def funnel_cte(name: str, keys) -> str:
 
 COLLECTION_SALES = (
     "collection_sales AS (SELECT l.week_start, l.region, p.brand, p.category, p.gender, p.collection, "
-    "CAST(SUM(l.quantity) AS BIGINT) AS units_sold, SUM(l.gross_revenue) AS revenue_gross, "
-    "SUM(CASE WHEN l.markdown_pct > 0.05 THEN l.gross_revenue ELSE 0.0 END) AS revenue_discounted, "
+    f"CAST(SUM(l.quantity) AS BIGINT) AS units_sold, {_msum('l.gross_revenue')} AS revenue_gross, "
+    f"{_msum('CASE WHEN l.markdown_pct > 0.05 THEN l.gross_revenue ELSE 0.0 END')} AS revenue_discounted, "
     "CAST(SUM(l.is_returned) AS BIGINT) AS units_returned, AVG(l.markdown_pct) AS avg_markdown_pct "
     "FROM order_lines l JOIN stg_products p ON l.product_id = p.product_id "
     "GROUP BY l.week_start, l.region, p.brand, p.category, p.gender, p.collection)"
@@ -95,8 +100,8 @@ COLLECTION_HEALTH = (
 )
 BRAND_SALES_ROLLUP = (
     "brand_sales_rollup AS (SELECT week_start, region, brand, category, gender, "
-    "CAST(SUM(units_sold) AS BIGINT) AS units_sold, SUM(revenue_gross) AS revenue_gross, "
-    "SUM(revenue_discounted) AS revenue_discounted, CAST(SUM(units_returned) AS BIGINT) AS units_returned, "
+    f"CAST(SUM(units_sold) AS BIGINT) AS units_sold, {_msum('revenue_gross')} AS revenue_gross, "
+    f"{_msum('revenue_discounted')} AS revenue_discounted, CAST(SUM(units_returned) AS BIGINT) AS units_returned, "
     "AVG(avg_markdown_pct) AS avg_markdown_pct, AVG(discount_dependency) AS discount_dependency, "
     "AVG(return_rate) AS return_rate FROM collection_health GROUP BY week_start, region, brand, category, gender)"
 )
@@ -360,7 +365,7 @@ QUERIES: dict[str, str] = {
     "promo_sensitivity": _with(*PERF_CTES)
     + f"SELECT c.brand, c.conversion_rate, d.discount_dependency FROM (SELECT brand, {_div('SUM(purchase_sessions)', 'SUM(traffic_sessions)')} "
     "AS conversion_rate FROM brand_weekly_performance GROUP BY brand) c LEFT JOIN (SELECT brand, "
-    f"{_div('SUM(revenue_discounted)', 'SUM(revenue_gross)')} AS discount_dependency FROM collection_health GROUP BY brand) d "
+    f"{_div(_msum('revenue_discounted'), _msum('revenue_gross'))} AS discount_dependency FROM collection_health GROUP BY brand) d "
     "ON c.brand = d.brand",
     "sell_through_heatmap": _with(*HEALTH_CTES)
     + "SELECT collection, week_start, CAST(SUM(sold) AS BIGINT) AS units_sold, CAST(SUM(received) AS BIGINT) AS units_received, "
@@ -368,8 +373,8 @@ QUERIES: dict[str, str] = {
     "SUM(units_sold) AS sold, MAX(units_received) AS received FROM collection_health WHERE units_received IS NOT NULL "
     "GROUP BY week_start, brand, category, gender, collection) GROUP BY collection, week_start",
     "markdown_dependency": _with(*HEALTH_CTES)
-    + "SELECT brand, collection, SUM(revenue_discounted) AS revenue_discounted, SUM(revenue_gross) AS revenue_gross, "
-    f"{_div('SUM(revenue_discounted)', 'SUM(revenue_gross)')} AS discount_dependency FROM collection_health GROUP BY brand, collection",
+    + f"SELECT brand, collection, {_msum('revenue_discounted')} AS revenue_discounted, {_msum('revenue_gross')} AS revenue_gross, "
+    f"{_div(_msum('revenue_discounted'), _msum('revenue_gross'))} AS discount_dependency FROM collection_health GROUP BY brand, collection",
     "returns_watchlist": _with(*HEALTH_CTES)
     + "SELECT CAST(ROW_NUMBER() OVER (ORDER BY return_rate DESC, brand ASC NULLS LAST, category ASC NULLS LAST, "
     "collection ASC NULLS LAST) AS BIGINT) AS rank, brand, category, collection, units_sold, units_returned, return_rate "
@@ -389,14 +394,14 @@ QUERIES: dict[str, str] = {
     + "SELECT region, category, CAST(SUM(units_returned) AS BIGINT) AS units_returned, CAST(SUM(units_sold) AS BIGINT) AS units_sold, "
     f"{_div('SUM(units_returned)', 'SUM(units_sold)')} AS weighted_return_rate FROM collection_health GROUP BY region, category",
     "weighted_discount_dependency": _with(*HEALTH_CTES)
-    + "SELECT region, category, SUM(revenue_discounted) AS revenue_discounted, SUM(revenue_gross) AS revenue_gross, "
-    f"{_div('SUM(revenue_discounted)', 'SUM(revenue_gross)')} AS weighted_discount_dependency FROM collection_health GROUP BY region, category",
+    + f"SELECT region, category, {_msum('revenue_discounted')} AS revenue_discounted, {_msum('revenue_gross')} AS revenue_gross, "
+    f"{_div(_msum('revenue_discounted'), _msum('revenue_gross'))} AS weighted_discount_dependency FROM collection_health GROUP BY region, category",
     "kpi_strip": _with(*PERF_CTES)
     + "SELECT p.traffic_sessions, p.atc_rate, p.conversion_rate, h.revenue, h.return_rate FROM "
     "(SELECT CAST(SUM(traffic_sessions) AS BIGINT) AS traffic_sessions, "
     f"{_div('SUM(atc_sessions)', 'SUM(traffic_sessions)')} AS atc_rate, "
     f"{_div('SUM(purchase_sessions)', 'SUM(traffic_sessions)')} AS conversion_rate FROM brand_weekly_performance) p, "
-    f"(SELECT SUM(revenue_gross) AS revenue, {_div('SUM(units_returned)', 'SUM(units_sold)')} AS return_rate FROM collection_health) h",
+    f"(SELECT {_msum('revenue_gross')} AS revenue, {_div('SUM(units_returned)', 'SUM(units_sold)')} AS return_rate FROM collection_health) h",
     "weekly_spine": "SELECT p.product_id, CAST(w.week_start AS DATE) AS week_start FROM (SELECT DISTINCT product_id FROM products "
     "WHERE product_id IS NOT NULL) p, (SELECT unnest(generate_series(DATE '2026-02-02', DATE '2026-09-06', INTERVAL 7 DAY)) "
     "AS week_start) w",

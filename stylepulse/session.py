@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 _LOCAL_WORK: dict[int, str] = {}
 
+# Layout version of stored tables, changelogs and stream checkpoints under the work folder.
+# A change to their schemas bumps it, so a new layout never resumes from old state.
+STATE_VERSION = 2
+
 
 def build_session(master: str = "local[*]", app_name: str = "stylepulse", shuffle_partitions: int = 8) -> SparkSession:
     """A session with adaptive execution on and the web UI off, for local runs and tests.
@@ -50,10 +54,11 @@ def shared_work_dir(spark: SparkSession) -> str:
 
 
 def job_root(spark: SparkSession, inputs_dir: str, job: str = "stylepulse") -> str:
-    """Work folder of the jobs run over one input folder: ``<shared>/<job>/<folder name>-<hash>``.
+    """Work folder of the jobs run over one input folder: ``<shared>/<job>/v<N>/<folder name>-<hash>``.
 
-    Runs over different input folders never share tables or stream checkpoints.
+    Runs over different input folders never share tables or stream checkpoints,
+    and neither do different layout versions.
     """
     norm = os.path.normpath(inputs_dir.rstrip("/"))
     digest = hashlib.sha1(norm.encode()).hexdigest()[:10]
-    return f"{shared_work_dir(spark)}/{job}/{os.path.basename(norm)}-{digest}"
+    return f"{shared_work_dir(spark)}/{job}/v{STATE_VERSION}/{os.path.basename(norm)}-{digest}"

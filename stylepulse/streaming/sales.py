@@ -15,26 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stylepulse.functions.expressions import MONEY
 from stylepulse.operators.sales import COLLECTION_KEYS
 from stylepulse.sources.staging import order_lines, stage_order_headers, stage_order_items, stage_products
 from stylepulse.streaming.changelog import batch_writer, read_changelog
 
 PARTIAL_SCHEMA = (
     "week_start date, region string, brand string, category string, gender string, collection string, "
-    "units_sold bigint, revenue_gross double, revenue_discounted double, units_returned bigint, "
+    "units_sold bigint, revenue_gross decimal(38,6), revenue_discounted decimal(38,6), units_returned bigint, "
     "markdown_sum double, markdown_count bigint, batch_id bigint"
 )
 
 
 def partial_sales(lines: DataFrame, products: DataFrame, markdown_cutoff: float = 0.05) -> DataFrame:
-    """Additive partial aggregates of joined order lines per collection cell."""
+    """Additive partial aggregates of joined order lines per collection cell (money as exact decimals)."""
     p = stage_products(products).select("product_id", "brand", "category", "gender", "collection")
     enriched = lines.join(p, "product_id")
     gross = F.col("gross_revenue")
     return enriched.groupBy(*COLLECTION_KEYS).agg(
         F.sum("quantity").alias("units_sold"),
-        F.sum(gross).alias("revenue_gross"),
-        F.sum(F.when(F.col("markdown_pct") > markdown_cutoff, gross).otherwise(F.lit(0.0))).alias("revenue_discounted"),
+        F.sum(gross.cast(MONEY)).alias("revenue_gross"),
+        F.sum(F.when(F.col("markdown_pct") > markdown_cutoff, gross).otherwise(F.lit(0.0)).cast(MONEY)).alias(
+            "revenue_discounted"
+        ),
         F.sum("is_returned").alias("units_returned"),
         F.sum("markdown_pct").alias("markdown_sum"),
         F.count("markdown_pct").alias("markdown_count"),
@@ -72,8 +75,8 @@ def current_collection_sales(spark: SparkSession, sink_path: str) -> DataFrame:
     parts = read_changelog(spark, sink_path, PARTIAL_SCHEMA)
     totals = parts.groupBy(*COLLECTION_KEYS).agg(
         F.sum("units_sold").alias("units_sold"),
-        F.sum("revenue_gross").alias("revenue_gross"),
-        F.sum("revenue_discounted").alias("revenue_discounted"),
+        F.sum("revenue_gross").cast("double").alias("revenue_gross"),
+        F.sum("revenue_discounted").cast("double").alias("revenue_discounted"),
         F.sum("units_returned").alias("units_returned"),
         F.try_divide(F.sum("markdown_sum"), F.sum("markdown_count").cast("double")).alias("avg_markdown_pct"),
     )
