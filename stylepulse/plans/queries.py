@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stylepulse.config import STYLE_KEY, TREND_METRICS, TrendConfig
-from stylepulse.operators import backtest, funnel, prep, reports, sales, trend
+from stylepulse.operators import backtest, funnel, inventory, prep, reports, sales, trend
 from stylepulse.plans import jobs
 from stylepulse.session import job_root
 from stylepulse.sources import sinks
@@ -318,6 +318,16 @@ def kpi_strip_query(spark: SparkSession, folder: str) -> DataFrame:
     return reports.kpi_strip(brand_weekly_performance_query(spark, folder), collection_health_query(spark, folder))
 
 
+def stock_cover_weekly_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated units on hand and weeks of cover per collection cell and calendar week."""
+    i = Inputs(spark, folder)
+    p = stg.stage_products(i.products)
+    weekly = inventory.weekly_units(
+        sales.staged_order_lines(i.shop_orders, i.order_items), stg.stage_receipts(i.inventory_receipts), p
+    )
+    return inventory.stock_cover(weekly)
+
+
 # --- backtest input preparation -----------------------------------------------
 
 
