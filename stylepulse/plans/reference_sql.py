@@ -484,3 +484,35 @@ QUERIES: dict[str, str] = {
             ("style_weekly", "style_weekly"), ("brand_trend_index", "trend_table"))]
     ),
 }
+
+
+def _stock_cover() -> str:
+    cell = ("brand", "category", "gender", "collection")
+    c = _cols(cell)
+    on = " AND ".join(f"a.{k} = b.{k}" for k in (*cell, "week_start"))
+    spine_on = " AND ".join(f"s.{k} = v.{k}" for k in (*cell, "week_start"))
+    notnull = " AND ".join(f"{k} IS NOT NULL" for k in (*cell, "week_start"))
+    run = f"OVER (PARTITION BY {c} ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    rate = f"AVG(CAST(units_sold AS DOUBLE)) OVER (PARTITION BY {c} ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"
+    return _with(
+        *SALES_BASE,
+        f"sold AS (SELECT {_cols(cell, 'p.')}, l.week_start, SUM(l.quantity) AS s FROM order_lines l "
+        f"JOIN stg_products p ON l.product_id = p.product_id GROUP BY {_cols(cell, 'p.')}, l.week_start)",
+        f"recv AS (SELECT {_cols(cell, 'p.')}, CAST(date_trunc('week', r.week_start) AS DATE) AS week_start, "
+        "SUM(r.units_received) AS r FROM stg_receipts r JOIN stg_products p ON r.product_id = p.product_id "
+        f"GROUP BY {_cols(cell, 'p.')}, 5)",
+        "both_sides AS (SELECT "
+        + ", ".join(f"COALESCE(a.{k}, b.{k}) AS {k}" for k in (*cell, "week_start"))
+        + f", a.s, b.r FROM sold a FULL JOIN recv b ON {on})",
+        f"valid AS (SELECT * FROM both_sides WHERE {notnull})",
+        f"bounds AS (SELECT {c}, MIN(week_start) AS lo, MAX(week_start) AS hi FROM valid GROUP BY {c})",
+        f"spine AS (SELECT {c}, CAST(g.w AS DATE) AS week_start FROM bounds, "
+        "LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS w) g)",
+        f"filled AS (SELECT {_cols(cell, 's.')}, s.week_start, CAST(COALESCE(v.s, 0) AS BIGINT) AS units_sold, "
+        f"CAST(COALESCE(v.r, 0) AS BIGINT) AS units_received FROM spine s LEFT JOIN valid v ON {spine_on})",
+        f"cover AS (SELECT {c}, week_start, units_sold, units_received, "
+        f"CAST(SUM(units_received) {run} - SUM(units_sold) {run} AS BIGINT) AS on_hand, {rate} AS weekly_sales_rate FROM filled)",
+    ) + f"SELECT *, {_div('on_hand', 'weekly_sales_rate')} AS weeks_of_cover FROM cover"
+
+
+QUERIES["stock_cover_weekly"] = _stock_cover()

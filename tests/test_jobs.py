@@ -89,3 +89,22 @@ def test_stored_marts_equal_the_direct_queries(spark, data_dir, scratch):
         direct = getattr(queries, f"{name}_query")(spark, folder)
         assert stored.columns == direct.columns
         assert diff([tuple(r) for r in stored.collect()], [tuple(r) for r in direct.collect()]) == ""
+
+
+def test_csv_inputs_bind_by_name(spark, data_dir, scratch):
+    from compare import diff
+
+    from stylepulse.sources.tables import RAW_INPUTS
+
+    folder = os.path.join(data_dir, "odd") if os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "sf0.001")
+    parquet = Inputs(spark, folder)
+    csv_dir = os.path.join(scratch, "csv_inputs")
+    for name in RAW_INPUTS:
+        df = parquet[name]
+        sinks.write_extract(df.select(*reversed(df.columns)), csv_dir, f"{name}.csv")
+    counts = {r.table_name: r.row_count for r in jobs.ingest_raw(spark, csv_dir, scratch, fmt="csv").collect()}
+    for name in RAW_INPUTS:
+        stored = sinks.read_table(spark, scratch, "raw", name)
+        assert stored.columns == parquet[name].columns
+        assert counts[name] == parquet[name].count()
+        assert diff([tuple(r) for r in stored.collect()], [tuple(r) for r in parquet[name].collect()]) == ""
