@@ -207,6 +207,12 @@ def gap_filled_trend_index_query(spark: SparkSession, folder: str) -> DataFrame:
     return trend.trend_index(filled, CONVERSION, STYLE_KEY)
 
 
+def gap_filled_trend_table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The full style trend table (both metrics, flags, lead time) on gap-filled weekly series."""
+    filled = trend.fill_weekly_gaps(style_weekly_query(spark, folder), STYLE_KEY, fill={"traffic_sessions": 0})
+    return backtest.trend_table(filled, STYLE_KEY)
+
+
 def watched_style_signals_query(spark: SparkSession, folder: str) -> DataFrame:
     """Trend rows of styles on the watch list, once per matching rule."""
     rules = Inputs(spark, folder).style_rules.select("rule_id", *prep.RULE_ATTRIBUTES)

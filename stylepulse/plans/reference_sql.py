@@ -275,6 +275,17 @@ ALL_MART_CTES = (
     *trend_table_ctes((), "style_weekly", STYLE),
 )
 
+GAP_FILLED_CTES = (
+    *STYLE_WEEKLY_CTES,
+    f"bounds AS (SELECT {_cols(STYLE)}, MIN(week_start) AS lo, MAX(week_start) AS hi FROM style_weekly "
+    f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in STYLE)} GROUP BY {_cols(STYLE)})",
+    f"spine AS (SELECT {_cols(STYLE)}, CAST(g.w AS DATE) AS week_start FROM bounds, "
+    "LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS w) g)",
+    f"filled AS (SELECT {_cols(STYLE, 's.')}, s.week_start, COALESCE(w.traffic_sessions, 0) AS traffic_sessions, "
+    f"w.conversion_rate, w.atc_rate FROM spine s LEFT JOIN style_weekly w "
+    f"ON {' AND '.join(f's.{k} = w.{k}' for k in (*STYLE, 'week_start'))})",
+)
+
 QUERIES: dict[str, str] = {
     "stage_products": _with(STG_PRODUCTS) + "SELECT * FROM stg_products",
     "stage_inventory_receipts": _with(STG_RECEIPTS) + "SELECT * FROM stg_receipts",
@@ -323,17 +334,9 @@ QUERIES: dict[str, str] = {
         )
     )
     + "SELECT * FROM trend_table",
-    "gap_filled_trend_index": _with(
-        *STYLE_WEEKLY_CTES,
-        f"bounds AS (SELECT {_cols(STYLE)}, MIN(week_start) AS lo, MAX(week_start) AS hi FROM style_weekly "
-        f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in STYLE)} GROUP BY {_cols(STYLE)})",
-        f"spine AS (SELECT {_cols(STYLE)}, CAST(g.w AS DATE) AS week_start FROM bounds, "
-        "LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS w) g)",
-        f"filled AS (SELECT {_cols(STYLE, 's.')}, s.week_start, COALESCE(w.traffic_sessions, 0) AS traffic_sessions, "
-        f"w.conversion_rate FROM spine s LEFT JOIN style_weekly w ON {' AND '.join(f's.{k} = w.{k}' for k in (*STYLE, 'week_start'))})",
-        *trend_ctes("filled", STYLE, ("conversion_rate",)),
-    )
+    "gap_filled_trend_index": _with(*GAP_FILLED_CTES, *trend_ctes("filled", STYLE, ("conversion_rate",)))
     + f"SELECT {_cols(STYLE)}, {SCORE_COLS} FROM idx",
+    "gap_filled_trend_table": _with(*trend_table_ctes(GAP_FILLED_CTES, "filled", STYLE)) + TREND_SELECT,
     "watched_style_signals": _with(*STYLE_TREND_CTES)
     + "SELECT t.*, r.rule_id FROM trend_table t JOIN style_rules r ON t.brand = r.brand AND t.category = r.category "
     "AND t.gender = r.gender AND t.silhouette = r.silhouette AND t.color = r.color",
