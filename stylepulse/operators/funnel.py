@@ -21,8 +21,6 @@ from stylepulse.sources.staging import events_with_products
 # Event types counted by the funnel, by step.
 VIEW, CART, BUY = "page_view", "add_to_cart", "purchase"
 
-FUNNEL_MEASURES = ("traffic_sessions", "atc_sessions", "purchase_sessions", "atc_rate", "conversion_rate")
-
 BRAND_FUNNEL_KEYS = ("week_start", "region", "brand", "category", "gender")
 STYLE_FUNNEL_KEYS = ("week_start", "region", "brand", "gender", "category", "silhouette", "color")
 CATEGORY_REGION_KEYS = ("week_start", "region", "category")

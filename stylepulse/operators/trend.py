@@ -31,17 +31,6 @@ from pyspark.sql import functions as F
 from stylepulse.config import TrendConfig
 from stylepulse.functions.expressions import guarded_zscore, nan_to_null
 
-SCORE_COLUMNS = (
-    "baseline_mean",
-    "baseline_std",
-    "recent_mean",
-    "momentum_z",
-    "accel_z",
-    "trend_index",
-    "traffic_sessions",
-    "is_emerging",
-)
-
 _Y, _V, _POS = "_y", "_v", "_pos"
 
 

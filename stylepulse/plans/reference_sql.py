@@ -13,7 +13,6 @@ from __future__ import annotations
 STYLE = ("brand", "region", "gender", "category", "silhouette", "color")
 BRAND_CELL = ("week_start", "region", "brand", "category", "gender")
 STYLE_CELL = ("week_start", "region", "brand", "gender", "category", "silhouette", "color")
-COLLECTION_CELL = ("week_start", "region", "brand", "category", "gender", "collection")
 
 
 def _div(n: str, d: str) -> str:
