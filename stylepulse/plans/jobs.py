@@ -24,6 +24,8 @@ MART_NAMES = ("brand_weekly_funnel", "collection_health", "brand_weekly_performa
 TREND_TABLE = "brand_trend_index"
 EXTRACT_NAMES = ("brand_weekly_performance", "collection_health", "style_weekly", "brand_trend_index")
 SNAPSHOT_REPORT = "trend_snapshot"
+# Marts are written sorted by week within each file, so week-range slices skip row groups.
+BY_WEEK = ["week_start"]
 # Work table of the marts job: step flags per style cell and session.
 STYLE_SESSIONS = "style_session_flags"
 
@@ -77,19 +79,19 @@ def build_weekly_marts(spark: SparkSession, raw: Inputs, root: str) -> DataFrame
     stored_flags = sinks.read_table(spark, root, "work", STYLE_SESSIONS)
     brand_flags = funnel.coarsen_session_flags(stored_flags, funnel.BRAND_FUNNEL_KEYS)
     brand_funnel = funnel.count_flagged_sessions(brand_flags, funnel.BRAND_FUNNEL_KEYS)
-    sinks.replace_table(brand_funnel, root, "mart", "brand_weekly_funnel")
+    sinks.replace_table(brand_funnel, root, "mart", "brand_weekly_funnel", sort_by=BY_WEEK)
     health = sales.collection_health(
         sales.collection_sales(sales.staged_order_lines(raw.shop_orders, raw.order_items), products),
         sales.collection_receipts(stage_receipts(raw.inventory_receipts), products),
     )
-    sinks.replace_table(health, root, "mart", "collection_health")
+    sinks.replace_table(health, root, "mart", "collection_health", sort_by=BY_WEEK)
     perf = sales.brand_weekly_performance(
         sinks.read_table(spark, root, "mart", "brand_weekly_funnel"),
         sinks.read_table(spark, root, "mart", "collection_health"),
     )
-    sinks.replace_table(perf, root, "mart", "brand_weekly_performance")
+    sinks.replace_table(perf, root, "mart", "brand_weekly_performance", sort_by=BY_WEEK)
     style = funnel.count_flagged_sessions(stored_flags, funnel.STYLE_FUNNEL_KEYS)
-    sinks.replace_table(style, root, "mart", "style_weekly")
+    sinks.replace_table(style, root, "mart", "style_weekly", sort_by=BY_WEEK)
     rows = [(m, sinks.stored_row_count(spark, root, "mart", m)) for m in MART_NAMES]
     return _summary(spark, rows, "mart_name string, row_count bigint")
 
@@ -103,7 +105,7 @@ def compute_trend_signals(spark: SparkSession, root: str, cfg: TrendConfig = Tre
     style = sinks.read_table(spark, root, "mart", "style_weekly")
     if style.isEmpty():
         raise RuntimeError("the style_weekly mart is empty; build the weekly marts first")
-    sinks.replace_table(trend_table(style, STYLE_KEY, cfg=cfg), root, "mart", TREND_TABLE)
+    sinks.replace_table(trend_table(style, STYLE_KEY, cfg=cfg), root, "mart", TREND_TABLE, sort_by=BY_WEEK)
     stored = sinks.read_table(spark, root, "mart", TREND_TABLE)
     report = reports.snapshot_report(stored, top_k)
     sinks.replace_table(report, root, "report", SNAPSHOT_REPORT)

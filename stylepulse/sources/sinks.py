@@ -38,10 +38,23 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def replace_table(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the table ``layer/name`` under ``root``, fully replacing an earlier copy."""
+def replace_table(
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
+) -> str:
+    """Write ``df`` as the table ``layer/name`` under ``root``, fully replacing an earlier copy.
+
+    ``sort_by`` sorts each task's rows before writing (no shuffle), so Parquet
+    row-group statistics on those columns are tight and filters on them skip
+    whole row groups when the table is read.
+    """
     path = table_path(root, layer, name)
-    writer = df.write.mode("overwrite")
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

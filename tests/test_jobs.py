@@ -108,3 +108,15 @@ def test_csv_inputs_bind_by_name(spark, data_dir, scratch):
         assert stored.columns == parquet[name].columns
         assert counts[name] == parquet[name].count()
         assert diff([tuple(r) for r in stored.collect()], [tuple(r) for r in parquet[name].collect()]) == ""
+
+
+def test_week_slices_push_into_the_stored_scan(spark, small, scratch):
+    from stylepulse.operators import reports
+
+    jobs.build_weekly_marts(spark, Inputs(spark, small), scratch)
+    perf = sinks.read_table(spark, scratch, "mart", "brand_weekly_performance")
+    sliced = reports.slice_mart(perf, regions=["NA"], start="2026-04-06", end="2026-06-29")
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "GreaterThanOrEqual(week_start" in pushed and "LessThanOrEqual(week_start" in pushed
+    assert "EqualTo(region,NA)" in pushed
