@@ -116,7 +116,12 @@ def test_week_slices_push_into_the_stored_scan(spark, small, scratch):
     jobs.build_weekly_marts(spark, Inputs(spark, small), scratch)
     perf = sinks.read_table(spark, scratch, "mart", "brand_weekly_performance")
     sliced = reports.slice_mart(perf, regions=["NA"], start="2026-04-06", end="2026-06-29")
-    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = sliced._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "GreaterThanOrEqual(week_start" in pushed and "LessThanOrEqual(week_start" in pushed
     assert "EqualTo(region,NA)" in pushed
