@@ -52,3 +52,15 @@ def test_sample_probabilities_weights_and_cohort_rows(src):
     assert total == pytest.approx(1.0)
     planted = prep.plant_cohort(src.products, src.style_rules)
     assert planted.count() == src.products.count()
+
+
+def test_weekly_spine_edges(spark):
+    import datetime as dt
+
+    ids = spark.createDataFrame([(1,), (1,), (2,), (None,)], "product_id bigint")
+    spine = prep.weekly_spine(ids, dt.date(2026, 2, 4), dt.date(2026, 2, 23)).collect()
+    weeks = sorted({r.week_start for r in spine})
+    assert weeks == [dt.date(2026, 2, 9), dt.date(2026, 2, 16), dt.date(2026, 2, 23)]
+    assert len(spine) == 6
+    empty = prep.weekly_spine(ids, dt.date(2026, 3, 3), dt.date(2026, 3, 8))
+    assert empty.count() == 0 and empty.columns == ["product_id", "week_start"]
