@@ -6,12 +6,14 @@ companions, and returns a row for each document (or piece, or hit).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stylepulse.llm.decontamination import find_test_items
+from stylepulse.llm.jaccard import group_near_duplicates
 from stylepulse.llm.packing import pack_documents
 from stylepulse.llm.quality import rejected_by, rule_ledger
+from stylepulse.llm.secrets import BASE_KINDS, find_secrets
 from stylepulse.llm.shards import balance_shards
 from stylepulse.llm.token_files import read_token_files, write_token_files
 from stylepulse.llm.tokens import default_vocabulary
@@ -65,3 +67,27 @@ def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's expected severity of toxic language, by a model fitted on the labels."""
     docs = _table(spark, tables_dir, "documents")
     return score_severity(docs, train_on_labels(docs, _table(spark, tables_dir, "labels")))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the base kinds, and all spans as text."""
+    found = find_secrets(_table(spark, tables_dir, "documents"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(written(base), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shingle count and group of near duplicates."""
+    return group_near_duplicates(_table(spark, tables_dir, "documents"))
