@@ -2,7 +2,7 @@
 
 One weight for each word is shared by all severity thresholds, which are kept in
 order: P(grade > k) = sigmoid(words . weights - threshold k).  The features are
-the different words of a text.  The model is fitted on a bounded sample of
+the different words of a text that are typical of toxic texts.  The model is fitted on a bounded sample of
 labelled documents and then scores every document.
 """
 
@@ -23,6 +23,9 @@ MAX_LABELLED = 12_000
 #: Words that a model weighs, at most; those that tell toxic documents apart best.
 MAX_WORDS = 2_000
 
+#: From this chance of any severity on, a document counts as toxic.
+TOXIC_CHANCE = 0.2
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -40,13 +43,12 @@ class SeverityModel:
 
     def chances(self, text: str | None) -> np.ndarray:
         """P(grade > k) for each grade k but the highest."""
-        known = self.weights.keys() & set(words_of(text))
-        score = sum(self.weights[w] for w in sorted(known))
+        score = sum(self.weights[w] for w in sorted(self.weights.keys() & set(words_of(text))))
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -40, 40)))
 
 
 def telling_words(texts: list[Counter], toxic: np.ndarray) -> list[str]:
-    """Words clearly more or less frequent among toxic texts, by the z value of the difference."""
+    """Words clearly more frequent among toxic texts, by the z value of the difference."""
     inside, outside = Counter(), Counter()
     for words, bad in zip(texts, toxic, strict=True):
         (inside if bad else outside).update(words.keys())
@@ -57,22 +59,22 @@ def telling_words(texts: list[Counter], toxic: np.ndarray) -> list[str]:
         return (inside[word] / n - outside[word] / m) / np.sqrt(both * (1 - both) * (1 / n + 1 / m) + 1e-12)
 
     scored = {w: z(w) for w in inside.keys() | outside.keys() if inside[w] + outside[w] >= 4}
-    chosen = [w for w in scored if abs(scored[w]) > 4]
-    return sorted(chosen, key=lambda w: (-abs(scored[w]), w))[:MAX_WORDS]
+    chosen = [w for w in scored if scored[w] > 4]
+    return sorted(chosen, key=lambda w: (-scored[w], w))[:MAX_WORDS]
 
 
 def grade_by_density(texts: list[Counter], toxic: np.ndarray, words: list[str]) -> np.ndarray:
     """Grades from yes-or-no labels: 0 for clean; 1 or 2 as a toxic text has fewer or more telling words than the median one."""
-    inside = Counter(w for t, bad in zip(texts, toxic, strict=True) if bad for w in t)
-    outside = Counter(w for t, bad in zip(texts, toxic, strict=True) if not bad for w in t)
-    typical = {w for w in words if inside[w] * (~toxic).sum() > outside[w] * toxic.sum()}
+    typical = set(words)
     density = np.array([sum(n for w, n in t.items() if w in typical) / max(sum(t.values()), 1) for t in texts])
     middle = np.median(density[toxic]) if toxic.any() else 0
     return np.where(toxic, 1 + (density > middle), 0)
 
 
-def fit_severity(texts: list[Counter], grades: np.ndarray, words: list[str], steps: int = 600, decay: float = 2e-5) -> SeverityModel:
-    """Fits weights and ordered thresholds by gradient steps on the cumulative log loss."""
+def fit_severity(texts: list[Counter], grades: np.ndarray, words: list[str], steps: int = 600, decay: float = 1e-4) -> SeverityModel:
+    """Fits weights and ordered thresholds by gradient steps on the cumulative log loss; without texts, all is clean."""
+    if not texts:
+        return SeverityModel({}, np.full(1, np.inf))
     place = {w: i for i, w in enumerate(words)}
     row, col = [], []
     for i, t in enumerate(texts):
@@ -117,12 +119,12 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: id, ``expected_severity`` (the mean grade) and ``toxic``, whether a grade above 0 is likelier than not."""
+    """One row for each document: id, ``expected_severity`` (the mean grade) and ``toxic``, whether the chance of a grade above 0 reaches ``TOXIC_CHANCE``."""
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             chances = np.array([model.chances(t) for t in batch]).reshape(len(batch), -1)
-            yield pd.DataFrame({"expected_severity": chances.sum(axis=1), "toxic": chances[:, 0] >= 0.5})
+            yield pd.DataFrame({"expected_severity": chances.sum(axis=1), "toxic": chances[:, 0] >= TOXIC_CHANCE})
 
     scored = docs.select(id_col, F.pandas_udf(score, "expected_severity double, toxic boolean")(text_col).alias("_s"))
     return scored.select(id_col, "_s.*")
