@@ -6,9 +6,10 @@ them.  Within the list of a shingle, a pair is skipped when the sizes and the
 positions of the shingle in both sets leave too little room for the overlap.
 
 Similar sets come in families, in which comparing all pairs would cost the square
-of the family.  So each list first compares its members with one leader.  A set
-that is linked with its leader takes over the leader's component, and only sets
-still in different components are compared further, at last all that are left.
+of the family.  So every list has a leader, and each set is first compared with
+one leader only.  A set that is linked with its leader takes over the leader's
+component, and only sets still in different components are compared further, at
+last all that are left.
 No link between two components is missed.
 """
 
@@ -32,8 +33,8 @@ WORDS = 5
 PERCENT = 80
 #: Counters of the frequency sketch; it sets the order of shingles, not the result.
 COUNTERS = 1 << 20
-#: Rounds in which lists compare their members with one leader only.
-LEADER_ROUNDS = 3
+#: Rounds in which a set is compared with one leader only.
+LEADER_ROUNDS = 2
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BLOCKS = 64
@@ -164,7 +165,8 @@ def _shared_lists(index: DataFrame) -> DataFrame:
     """The members of lists that hold more than one set."""
     whole = Window.partitionBy("shingle")
     ends = index.withColumns({"_lo": F.min("set_id").over(whole), "_hi": F.max("set_id").over(whole)})
-    return stored(ends.filter("_lo < _hi").drop("_lo", "_hi").distinct(), "shingle-lists")
+    shared = ends.filter("_lo < _hi").drop("_lo", "_hi").distinct()
+    return stored(shared.withColumn("lists", F.count("*").over(Window.partitionBy("set_id"))), "shingle-lists")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, lists: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -179,7 +181,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, lists: DataFrame, id_col: str, tex
             yield pd.DataFrame({"set_id": [_set_id(x) for x in found], "shingles": [x.tobytes() for x in found]})
 
     texts = docs.select(id_col, text_col).join(chosen.select(id_col), id_col, "left_semi").select(text_col)
-    return stored(texts.mapInPandas(run, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-sets")
+    return stored(texts.mapInPandas(run, "set_id long, shingles binary"), "shingle-sets")
 
 
 def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame | None:
@@ -195,11 +197,15 @@ def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame | None:
         ends = members.withColumns({"_lo": F.min("component").over(whole), "_hi": F.max("component").over(whole)})
         open_lists = ends.filter("_lo < _hi").drop("_lo", "_hi")
         if turn < LEADER_ROUNDS:
-            first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_id").alias("rank"), "set_id", "size", "position", "component")).over(whole)
+            # First the set in most lists, as it has most in common with the others; then any.
+            rank = F.xxhash64(F.lit(turn), "set_id") if turn % 2 else -F.col("lists")
+            first = F.min(F.struct(rank.alias("rank"), "set_id", "size", "position", "component")).over(whole)
             pairs = open_lists.select(F.struct("set_id", "size", "position", "component").alias("x"), first.alias("y"))
         else:
             pairs = _all_pairs(open_lists)
         pairs = pairs.filter(F.col("x.component") != F.col("y.component")).filter(_may_link("x", "y"))
+        if turn < LEADER_ROUNDS:  # of all its lists' leaders, a set meets the first
+            pairs = pairs.groupBy("x.set_id").agg(F.min("y").alias("y")).select(F.struct("set_id").alias("x"), "y")
         pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
         pairs = stored(pairs, "set-pairs")
         if pairs.isEmpty():
