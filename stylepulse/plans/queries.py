@@ -10,6 +10,7 @@ store tables write under the session's shared work folder (see
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,7 +99,7 @@ def category_region_weekly_funnel_query(spark: SparkSession, folder: str) -> Dat
 
 
 def approx_style_weekly_funnel_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Style weekly funnel with HyperLogLog++ session counts."""
+    """Style weekly funnel with DataSketches HLL session counts."""
     i = Inputs(spark, folder)
     return funnel.approx_style_weekly(i.web_events, i.products)
 
@@ -131,6 +132,38 @@ def brand_weekly_performance_query(spark: SparkSession, folder: str) -> DataFram
     return sales.brand_weekly_performance(brand_weekly_funnel_query(spark, folder), collection_health_query(spark, folder))
 
 
+def _store_mart(spark: SparkSession, folder: str, name: str, mart: DataFrame) -> DataFrame:
+    root = job_root(spark, folder)
+    sinks.replace_table(mart, root, "mart", name, sort_by=jobs.BY_WEEK)
+    return sinks.read_table(spark, root, "mart", name)
+
+
+def store_brand_weekly_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the brand funnel mart, replacing an earlier one, and return the stored rows."""
+    return _store_mart(spark, folder, "brand_weekly_funnel", brand_weekly_funnel_query(spark, folder))
+
+
+def store_style_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the style funnel mart, replacing an earlier one, and return the stored rows."""
+    return _store_mart(spark, folder, "style_weekly", style_weekly_query(spark, folder))
+
+
+def store_collection_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the collection health mart, replacing an earlier one, and return the stored rows."""
+    return _store_mart(spark, folder, "collection_health", collection_health_query(spark, folder))
+
+
+def store_brand_weekly_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the performance mart from the stored funnel and health marts, which are brought up to date first."""
+    performance = sales.brand_weekly_performance(store_brand_weekly_funnel(spark, folder), store_collection_health(spark, folder))
+    return _store_mart(spark, folder, "brand_weekly_performance", performance)
+
+
+def store_brand_trend_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the full style trend table, replacing an earlier one, and return the stored rows."""
+    return _store_mart(spark, folder, jobs.TREND_TABLE, brand_trend_index_query(spark, folder))
+
+
 # --- trend signals -----------------------------------------------------------
 
 
@@ -441,8 +474,13 @@ STYLE_CELL_SCHEMA = (
 BRAND_CELL_SCHEMA = "week_start date, region string, brand string, category string, gender string"
 
 
+def _new_stream_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """A folder for one run over the inputs as they are now; inputs may have been replaced since the last run."""
+    return f"{job_root(spark, folder)}/streams/{name}-{uuid.uuid4().hex}"
+
+
 def _run_funnel_stream(spark: SparkSession, folder: str, name: str, keys, key_schema: str) -> DataFrame:
-    root = f"{job_root(spark, folder)}/streams/{name}"
+    root = _new_stream_folder(spark, folder, name)
     events = read_stream(spark, folder, "web_events")
     q = sfunnels.start_funnel_stream(
         events, Inputs(spark, folder).products, keys, f"{root}/changes", f"{root}/checkpoint"
@@ -463,7 +501,7 @@ def streaming_brand_weekly_funnel_query(spark: SparkSession, folder: str) -> Dat
 
 def streaming_collection_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Collection sales kept current from streams of order headers and order lines."""
-    root = f"{job_root(spark, folder)}/streams/collection_sales"
+    root = _new_stream_folder(spark, folder, "collection_sales")
     q = ssales.start_sales_stream(
         read_stream(spark, folder, "shop_orders"),
         read_stream(spark, folder, "order_items"),

@@ -8,8 +8,6 @@ correctly, and extra columns are pruned at the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,13 +85,16 @@ def input_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_csv_table(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
-    """Scan a headed, comma-separated file; quotes are escaped by doubling them."""
+def read_csv_table(spark: SparkSession, path: str, infer: bool = True, multi_line: bool = False) -> DataFrame:
+    """Scan a headed, comma-separated file; quotes are escaped by doubling them.
+
+    A large file is read in several tasks, unless ``multi_line`` allows line breaks inside fields.
+    """
     return (
         spark.read.option("header", True)
         .option("inferSchema", infer)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
@@ -110,17 +111,17 @@ def read_input(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return bind_by_name(raw, name)
 
 
+def path_status(path: str):
+    """Status of a file or folder in whatever file system Spark reads it from; None if there is none."""
+    spark = SparkSession.active()
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.sc().hadoopConfiguration())
+    return store.getFileStatus(location) if store.exists(location) else None
+
+
 def missing_inputs(folder: str, names: tuple[str, ...] = RAW_INPUTS, fmt: str = "parquet") -> list[str]:
-    """Names of inputs whose file or folder is absent (local or mounted paths)."""
-    out = []
-    for n in names:
-        p = input_path(folder, n, fmt)
-        local = p[len("file:"):] if p.startswith("file:") else p
-        if "://" in local:
-            continue
-        if not os.path.exists(local):
-            out.append(n)
-    return out
+    """Names of inputs whose file or folder is absent."""
+    return [n for n in names if path_status(input_path(folder, n, fmt)) is None]
 
 
 class Inputs:

@@ -1,13 +1,9 @@
 """Streaming weekly funnels: keep distinct-session counts current as click events arrive.
 
-Streaming aggregation has no exact ``count(DISTINCT ...)``, so the plan is
-deduplicate-then-count: one row per (cell, session, step) survives
-``dropDuplicates`` and the cell counts those rows.  Both stateful operators
-are keyed by the event week, and a watermark on the week (lateness plus the
-week's own length) lets Spark drop state for weeks no late event can reach
-any more; an event up to ``allowed_lateness_days`` late is still counted.
-Update-mode rows go to a per-batch changelog, and the current mart is the
-latest row of each cell.
+Each micro-batch is reduced to step flags, one row per (cell, session), and
+written to the batch's own folder.  The current mart merges the flags of all
+batches and counts them, so no event is dropped however late it arrives, a
+repeated event changes nothing, and no state is held in the executors.
 """
 
 from __future__ import annotations
@@ -15,46 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stylepulse.operators.funnel import BUY, CART, VIEW, with_funnel_rates
-from stylepulse.sources.staging import PRODUCT_ATTRIBUTES, stage_products, stage_web_events
-from stylepulse.streaming.changelog import batch_writer, latest_per_key, read_changelog
-
-COUNTS = ("traffic_sessions", "atc_sessions", "purchase_sessions")
-_WEEK_TS = "_week_ts"
-
-
-def watermark_delay(allowed_lateness_days: int) -> str:
-    """Watermark delay on the week start: the lateness plus two weeks (the week itself, spill past midnight, margin)."""
-    return f"{allowed_lateness_days + 14} days"
-
-
-def funnel_updates(
-    events: DataFrame, products: DataFrame, keys: Sequence[str], allowed_lateness_days: int = 10
-) -> DataFrame:
-    """Streaming per-cell session counts (update mode) from a stream of raw click events.
-
-    ``products`` is the static raw catalogue; the stream-static join keeps only
-    events of known products.  Rows of other event types still open a cell.
-    """
-    e = stage_web_events(events)
-    p = stage_products(products).select("product_id", *PRODUCT_ATTRIBUTES)
-    et = F.col("event_type")
-    step = F.when(et == VIEW, "v").when(et == CART, "c").when(et == BUY, "p")
-    touched = e.join(p, "product_id").select(
-        *keys, "session_id", step.alias("_step"), F.to_timestamp(F.col("week_start")).alias(_WEEK_TS)
-    )
-    distinct_steps = touched.withWatermark(_WEEK_TS, watermark_delay(allowed_lateness_days)).dropDuplicates(
-        [_WEEK_TS, *keys, "session_id", "_step"]
-    )
-    counted = F.col("session_id").isNotNull()
-    return distinct_steps.groupBy(_WEEK_TS, *keys).agg(
-        F.count_if(counted & (F.col("_step") == "v")).alias("traffic_sessions"),
-        F.count_if(counted & (F.col("_step") == "c")).alias("atc_sessions"),
-        F.count_if(counted & (F.col("_step") == "p")).alias("purchase_sessions"),
-    )
+from stylepulse.operators.funnel import SESSION_FLAGS, coarsen_session_flags, count_flagged_sessions, session_flags
+from stylepulse.sources.staging import events_with_products
+from stylepulse.streaming.changelog import batch_writer, read_changelog
 
 
 def start_funnel_stream(
@@ -63,16 +24,18 @@ def start_funnel_stream(
     keys: Sequence[str],
     sink_path: str,
     checkpoint_path: str,
-    allowed_lateness_days: int = 10,
     available_now: bool = True,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the funnel stream into a changelog at ``sink_path``; restartable from ``checkpoint_path``."""
-    updates = funnel_updates(events, products, keys, allowed_lateness_days)
+    """Start the funnel stream into batch folders at ``sink_path``; restartable from ``checkpoint_path``.
+
+    ``events`` is a stream of raw click events and ``products`` the static raw
+    catalogue; only events of known products count.
+    """
     writer = (
-        updates.writeStream.outputMode("update")
+        events.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_writer(sink_path, lambda b: b.drop(_WEEK_TS)))
+        .foreachBatch(batch_writer(sink_path, lambda b: session_flags(events_with_products(b, products), list(keys))))
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -81,7 +44,7 @@ def start_funnel_stream(
 
 
 def current_funnel(spark: SparkSession, sink_path: str, keys: Sequence[str], key_schema: str) -> DataFrame:
-    """The funnel mart as of the last committed batch: latest counts per cell, plus rates."""
-    schema = f"{key_schema}, traffic_sessions bigint, atc_sessions bigint, purchase_sessions bigint, batch_id bigint"
-    changes = read_changelog(spark, sink_path, schema)
-    return with_funnel_rates(latest_per_key(changes, keys, COUNTS))
+    """The funnel mart as of the last written batch: sessions per cell and step, plus rates."""
+    schema = f"{key_schema}, session_id string, {', '.join(f'{f} boolean' for f in SESSION_FLAGS)}"
+    flags = read_changelog(spark, sink_path, schema)
+    return count_flagged_sessions(coarsen_session_flags(flags, keys), keys)

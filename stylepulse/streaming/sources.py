@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stylepulse.sources.tables import bind_by_name, ddl, input_path
+from stylepulse.sources.tables import bind_by_name, ddl, input_path, path_status
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,8 +17,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = input_path(folder, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
+    status = path_status(path)
+    if status is not None and status.isFile():
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     else:
         stream = reader.parquet(path)

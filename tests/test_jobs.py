@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stylepulse.plans import jobs, queries
+from stylepulse.session import job_root
 from stylepulse.sources import sinks
 from stylepulse.sources.tables import Inputs
 
@@ -125,3 +126,13 @@ def test_week_slices_push_into_the_stored_scan(spark, small, scratch):
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "GreaterThanOrEqual(week_start" in pushed and "LessThanOrEqual(week_start" in pushed
     assert "EqualTo(region,NA)" in pushed
+
+
+def test_mart_queries_store_their_marts_and_do_not_double_them(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    root = job_root(spark, folder)
+    for store in (queries.store_brand_weekly_performance, queries.store_brand_trend_index):
+        first = store(spark, folder).count()
+        assert store(spark, folder).count() == first > 0
+    for name in ("brand_weekly_funnel", "collection_health", "brand_weekly_performance", "brand_trend_index"):
+        assert sinks.stored_row_count(spark, root, "mart", name) > 0

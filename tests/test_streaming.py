@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from compare import diff
 from pyspark.sql import functions as F
 
@@ -76,6 +75,13 @@ def test_sales_stream_matches_batch_when_lines_arrive_before_headers(spark, data
     assert diff(_rows(got.select(*want.columns)), _rows(want)) == ""
 
 
-@pytest.mark.parametrize("days", [10])
-def test_watermark_covers_the_week_and_the_lateness(days):
-    assert int(sfunnels.watermark_delay(days).split()[0]) >= days + 7
+def test_funnel_stream_counts_events_that_are_months_late(spark, data_dir, scratch):
+    src = Inputs(spark, f"{data_dir}/sf0.001")
+    arrivals = f"{scratch}/arrivals"
+    for late in (False, True):
+        src.web_events.filter((F.col("date") < "2026-06-01") == F.lit(late)).coalesce(1).write.mode("append").parquet(arrivals)
+        stream = spark.readStream.schema(src.web_events.schema).parquet(arrivals)
+        sfunnels.start_funnel_stream(stream, src.products, funnel.BRAND_FUNNEL_KEYS, f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
+    got = sfunnels.current_funnel(spark, f"{scratch}/sink", funnel.BRAND_FUNNEL_KEYS, BRAND_CELL_SCHEMA)
+    expected = funnel.brand_weekly_funnel(src.web_events, src.products)
+    assert diff(got.select(*expected.columns).collect(), expected.collect()) == ""
