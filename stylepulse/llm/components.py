@@ -13,9 +13,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass a node takes the smallest component among its neighbours and
     then that component's own, so the passes grow with the logarithm of the
-    longest path.  Every pass starts from a stored table.
+    longest path.  Every pass reads ``links`` again, which should be a stored
+    table, and the stored result of the pass before.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
+    both = links.select("a", "b").union(links.select("b", "a"))
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).withColumnRenamed("a", "node")
     labels = stored(labels, "components")
     while True:

@@ -7,9 +7,8 @@ positions of the shingle in both sets leave too little room for the overlap.
 
 Similar sets come in families, in which comparing all pairs would cost the square
 of the family.  So every list has a leader, and each set is first compared with
-one leader only.  A set that is linked with its leader takes over the leader's
-component, and only sets still in different components are compared further, at
-last all that are left.
+one leader only, then with one other.  Sets that are linked over their leaders
+form a component, and only sets in different components are compared further.
 No link between two components is missed.
 """
 
@@ -33,8 +32,6 @@ WORDS = 5
 PERCENT = 80
 #: Counters of the frequency sketch; it sets the order of shingles, not the result.
 COUNTERS = 1 << 20
-#: Rounds in which a set is compared with one leader only.
-LEADER_ROUNDS = 2
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BLOCKS = 64
@@ -101,7 +98,7 @@ def _add_counts(blocks: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"block": list(total), "counts": [c.astype("<i8").tobytes() for c in total.values()]})
 
     counts = np.zeros((_BLOCKS, COUNTERS // _BLOCKS), np.int64)
-    for block, data in blocks.repartition(_BLOCKS, "block").mapInPandas(add, "block int, counts binary").toLocalIterator():
+    for block, data in blocks.repartition(_BLOCKS, "block").mapInPandas(add, "block int, counts binary").collect():
         counts[block] = np.frombuffer(data, "<i8")
     return counts.reshape(-1)
 
@@ -184,38 +181,45 @@ def _sets_of(docs: DataFrame, ids: DataFrame, lists: DataFrame, id_col: str, tex
     return stored(texts.mapInPandas(run, "set_id long, shingles binary"), "shingle-sets")
 
 
-def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """``node`` and ``component`` of all sets with a link; None if there is no link."""
-    links, components = None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        if components is None:
-            members = lists.withColumn("component", F.col("set_id"))
-        else:
-            known = components.withColumnRenamed("node", "set_id")
-            members = lists.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        whole = Window.partitionBy("shingle")
-        ends = members.withColumns({"_lo": F.min("component").over(whole), "_hi": F.max("component").over(whole)})
-        open_lists = ends.filter("_lo < _hi").drop("_lo", "_hi")
-        if turn < LEADER_ROUNDS:
-            # First the set in most lists, as it has most in common with the others; then any.
-            rank = F.xxhash64(F.lit(turn), "set_id") if turn % 2 else -F.col("lists")
-            first = F.min(F.struct(rank.alias("rank"), "set_id", "size", "position", "component")).over(whole)
-            pairs = open_lists.select(F.struct("set_id", "size", "position", "component").alias("x"), first.alias("y"))
-        else:
-            pairs = _all_pairs(open_lists)
-        pairs = pairs.filter(F.col("x.component") != F.col("y.component")).filter(_may_link("x", "y"))
-        if turn < LEADER_ROUNDS:  # of all its lists' leaders, a set meets the first
-            pairs = pairs.groupBy("x.set_id").agg(F.min("y").alias("y")).select(F.struct("set_id").alias("x"), "y")
-        pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-        pairs = stored(pairs, "set-pairs")
-        if pairs.isEmpty():
-            break
-        found = stored(_verify(pairs, sets), "set-links")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-    return components
+def _open_lists(lists: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The lists whose members are not all known to be together; ``component`` is a set's label, or itself."""
+    if labels is None:
+        return lists.withColumn("component", F.col("set_id"))
+    known = lists.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    whole = Window.partitionBy("shingle")
+    members = known.withColumn("component", F.coalesce("component", "set_id"))
+    ends = members.withColumns({"_lo": F.min("component").over(whole), "_hi": F.max("component").over(whole)})
+    return ends.filter("_lo < _hi").drop("_lo", "_hi")
+
+
+def _leader_links(members: DataFrame, rank: Column, sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) of sets with one leader each: of the first members of all its lists by ``rank``, the very first."""
+    leader = F.min(F.struct(rank.alias("rank"), "set_id", "size", "position", "component")).over(Window.partitionBy("shingle"))
+    pairs = _worth_comparing(members.select(F.struct("set_id", "size", "position", "component").alias("x"), leader.alias("y")))
+    met = pairs.groupBy(F.col("x.set_id").alias("a")).agg(F.min("y").alias("y")).select("a", F.col("y.set_id").alias("b"))
+    return stored(_verify(stored(met, "set-pairs"), sets), "set-links")
+
+
+def _worth_comparing(pairs: DataFrame) -> DataFrame:
+    return pairs.filter(F.col("x.component") != F.col("y.component")).filter(_may_link("x", "y"))
+
+
+def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all sets with a link."""
+    # The set in most lists has most in common with the others.
+    central = _leader_links(_open_lists(lists), -F.col("lists"), sets)
+    # A leader may have a leader itself; longer chains only cost the next round some comparisons.
+    above = central.select(F.col("a").alias("b"), F.col("b").alias("top"))
+    labels = central.join(above, "b", "left").select(F.col("a").alias("node"), F.coalesce("top", "b").alias("component"))
+    others = _leader_links(_open_lists(lists, labels), F.xxhash64("set_id"), sets)
+    components = connected_components(central.union(others))
+
+    pairs = _worth_comparing(_all_pairs(_open_lists(lists, components)))
+    pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+    last = stored(_verify(stored(pairs.distinct(), "set-pairs"), sets), "set-links")
+    if last.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(last))
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
