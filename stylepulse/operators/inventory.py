@@ -15,31 +15,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stylepulse.functions.expressions import safe_divide, week_start
-from stylepulse.sources.staging import enrich_with_products
+from stylepulse.operators.trend import add_missing_weeks
 
 CELL = ("brand", "category", "gender", "collection")
 
 
-def weekly_units(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
-    """Units sold (all regions) and received per collection cell and Monday, both sides outer-joined.
+def weekly_units(headers: DataFrame, items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold (all regions) and received per collection cell and Monday, from staged tables.
 
-    ``lines`` are order lines, ``receipts`` and ``products`` staged.  Deliveries
-    dated on another weekday count in their own week.  Cells with a NULL part
-    are left out: they cannot be followed from week to week.
+    Every unit counts once: copies of an order header are one order, and a
+    product listed several times belongs to its last listing by brand,
+    category, gender and collection.  Products without one of these form cells
+    of their own.  Deliveries dated on another weekday count in their own week.
     """
-    attrs = CELL
-    sold = (
-        enrich_with_products(lines, products, attrs)
-        .groupBy(*attrs, "week_start")
-        .agg(F.sum("quantity").alias("units_sold"))
-    )
-    received = (
-        enrich_with_products(receipts.withColumn("week_start", week_start("week_start")), products, attrs)
-        .groupBy(*attrs, "week_start")
-        .agg(F.sum("units_received").alias("units_received"))
-    )
-    both = sold.join(received, [*attrs, "week_start"], "full")
-    return both.dropna(subset=[*attrs, "week_start"])
+    orders = headers.groupBy("order_id").agg(F.min("week_start").alias("week_start"))
+    none = F.lit(0).cast("bigint")
+    sold = items.join(orders, "order_id").select("product_id", "week_start", F.col("quantity").alias("units_sold"), none.alias("units_received"))
+    received = receipts.select("product_id", week_start("week_start").alias("week_start"), none.alias("units_sold"), "units_received")
+    units = [F.sum(c).alias(c) for c in ("units_sold", "units_received")]
+    by_product = sold.unionByName(received).groupBy("product_id", "week_start").agg(*units)
+    listing = products.groupBy("product_id").agg(F.max(F.struct(*CELL)).alias("cell")).select("product_id", "cell.*")
+    return by_product.join(listing, "product_id").groupBy(*CELL, "week_start").agg(*units)
 
 
 def stock_cover(weekly: DataFrame, rate_weeks: int = 4) -> DataFrame:
@@ -48,19 +44,11 @@ def stock_cover(weekly: DataFrame, rate_weeks: int = 4) -> DataFrame:
     Every Monday between a cell's first and last active week gets a row
     (missing weeks sold and received nothing).  ``weeks_of_cover`` is on hand
     over the mean weekly sales of the current and ``rate_weeks - 1`` previous
-    weeks; NULL when that rate is 0.  One shuffle clusters rows by cell; the
-    spine, the join and every window reuse it.
+    weeks; NULL when that rate is 0.
     """
     cells = list(CELL)
-    clustered = weekly.repartition(*[F.col(c) for c in cells])
-    bounds = clustered.groupBy(*cells).agg(F.min("week_start").alias("_first"), F.max("week_start").alias("_last"))
-    spine = bounds.select(*cells, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    filled = spine.join(clustered, [*cells, "week_start"], "left").select(
-        *cells,
-        "week_start",
-        F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
-        F.coalesce("units_received", F.lit(0)).cast("bigint").alias("units_received"),
-    )
+    units = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("units_sold", "units_received")]
+    filled = add_missing_weeks(weekly, cells, fill={"units_sold": 0, "units_received": 0}).select(*cells, "week_start", *units)
     w = Window.partitionBy(*cells).orderBy("week_start")
     to_date = w.rowsBetween(Window.unboundedPreceding, 0)
     on_hand = F.sum("units_received").over(to_date) - F.sum("units_sold").over(to_date)

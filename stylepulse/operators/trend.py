@@ -217,18 +217,32 @@ def fill_weekly_gaps(
     """One row per series and Monday from the series' first to its last week.
 
     Weeks present keep their values; added weeks take ``fill`` values (other
-    columns NULL).  Series with a NULL key part are dropped.  The spine comes
-    from a per-series min/max, so nothing but the series' own rows is
-    generated, and the input is clustered by series key once for the
-    aggregate, the join and any later series window.
+    columns NULL).  Series with a NULL key part are dropped.
     """
-    keys = list(keys)
-    base = drop_incomplete_keys(df, keys).repartition(*[F.col(k) for k in keys])
-    bounds = base.groupBy(*keys).agg(F.min(week).alias("_first"), F.max(week).alias("_last"))
-    spine = bounds.select(
-        *keys, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias(week)
-    )
-    filled = spine.join(base, [*keys, week], "left")
-    for c, v in (fill or {}).items():
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
-    return filled.select(*df.columns)
+    return add_missing_weeks(drop_incomplete_keys(df, keys), keys, week, fill)
+
+
+def add_missing_weeks(
+    df: DataFrame,
+    keys: Sequence[str],
+    week: str = "week_start",
+    fill: dict[str, object] | None = None,
+) -> DataFrame:
+    """``fill_weekly_gaps`` for keys of which NULL is a value like any other.
+
+    Each row adds the Mondays up to the next row of its series, so the input is
+    read once and clustered by series key once.  Rows without a week drop out.
+    """
+    following = F.lead(week).over(series_window(keys, week, by_metric=False))
+    until = F.greatest(F.col(week), F.date_sub(following, 7))
+    spread = df.withColumn("_until", until).withColumn("_week", F.explode(F.sequence(week, "_until", F.expr("INTERVAL 7 DAYS"))))
+
+    def value(c: str) -> Column:
+        if c == week:
+            return F.col("_week").alias(c)
+        if c in keys:
+            return F.col(c)
+        added = F.lit((fill or {}).get(c)).cast(df.schema[c].dataType)
+        return F.when(F.col("_week") == F.col(week), F.col(c)).otherwise(added).alias(c)
+
+    return spread.select(*[value(c) for c in df.columns])

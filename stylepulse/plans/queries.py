@@ -360,9 +360,11 @@ def kpi_strip_query(spark: SparkSession, folder: str) -> DataFrame:
 def stock_cover_weekly_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated units on hand and weeks of cover per collection cell and calendar week."""
     i = Inputs(spark, folder)
-    p = stg.stage_products(i.products)
     weekly = inventory.weekly_units(
-        sales.staged_order_lines(i.shop_orders, i.order_items), stg.stage_receipts(i.inventory_receipts), p
+        stg.stage_order_headers(i.shop_orders),
+        stg.stage_order_items(i.order_items),
+        stg.stage_receipts(i.inventory_receipts),
+        stg.stage_products(i.products),
     )
     return inventory.stock_cover(weekly)
 

@@ -491,22 +491,18 @@ QUERIES: dict[str, str] = {
 def _stock_cover() -> str:
     cell = ("brand", "category", "gender", "collection")
     c = _cols(cell)
-    on = " AND ".join(f"a.{k} = b.{k}" for k in (*cell, "week_start"))
-    spine_on = " AND ".join(f"s.{k} = v.{k}" for k in (*cell, "week_start"))
-    notnull = " AND ".join(f"{k} IS NOT NULL" for k in (*cell, "week_start"))
+    spine_on = " AND ".join(f"s.{k} IS NOT DISTINCT FROM v.{k}" for k in (*cell, "week_start"))
+    last = ", ".join(f"{k} DESC NULLS LAST" for k in cell)
     run = f"OVER (PARTITION BY {c} ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     rate = f"AVG(CAST(units_sold AS DOUBLE)) OVER (PARTITION BY {c} ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"
     return _with(
         *SALES_BASE,
-        f"sold AS (SELECT {_cols(cell, 'p.')}, l.week_start, SUM(l.quantity) AS s FROM order_lines l "
-        f"JOIN stg_products p ON l.product_id = p.product_id GROUP BY {_cols(cell, 'p.')}, l.week_start)",
-        f"recv AS (SELECT {_cols(cell, 'p.')}, CAST(date_trunc('week', r.week_start) AS DATE) AS week_start, "
-        "SUM(r.units_received) AS r FROM stg_receipts r JOIN stg_products p ON r.product_id = p.product_id "
-        f"GROUP BY {_cols(cell, 'p.')}, 5)",
-        "both_sides AS (SELECT "
-        + ", ".join(f"COALESCE(a.{k}, b.{k}) AS {k}" for k in (*cell, "week_start"))
-        + f", a.s, b.r FROM sold a FULL JOIN recv b ON {on})",
-        f"valid AS (SELECT * FROM both_sides WHERE {notnull})",
+        f"listing AS (SELECT * FROM stg_products QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY {last}) = 1)",
+        "orders_once AS (SELECT order_id, MIN(week_start) AS week_start FROM stg_headers GROUP BY order_id)",
+        "moves AS (SELECT i.product_id, o.week_start, i.quantity AS s, 0 AS r FROM stg_items i JOIN orders_once o ON i.order_id = o.order_id "
+        "UNION ALL SELECT product_id, CAST(date_trunc('week', week_start) AS DATE), 0, units_received FROM stg_receipts)",
+        f"valid AS (SELECT {c}, m.week_start, SUM(m.s) AS s, SUM(m.r) AS r FROM moves m JOIN listing p ON m.product_id = p.product_id "
+        f"WHERE m.week_start IS NOT NULL GROUP BY {c}, m.week_start)",
         f"bounds AS (SELECT {c}, MIN(week_start) AS lo, MAX(week_start) AS hi FROM valid GROUP BY {c})",
         f"spine AS (SELECT {c}, CAST(g.w AS DATE) AS week_start FROM bounds, "
         "LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS w) g)",

@@ -50,3 +50,8 @@ def test_funnel_has_no_expand(spark, small):
 def test_scans_read_only_needed_columns(spark, small):
     plan = queries.brand_weekly_funnel_query(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "user_id" not in plan and "ts#" not in plan
+
+
+def test_gap_filling_reads_the_click_log_once(spark, small):
+    plan = _plan(queries.gap_filled_trend_index_query(spark, small))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*session_id", plan)) == 1
