@@ -242,12 +242,15 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     counts = _add_counts(first.filter("block is not null").select("block", "counts"))
     lists = _shared_lists(_index(docs, text_col, counts))
     components = None if lists.isEmpty() else _link_sets(lists, _sets_of(docs, ids, lists, id_col, text_col))
+    by_set = ids.filter("set_id is not null").groupBy("set_id").agg(F.min(id_col).alias("first"))
     if components is None:
-        grouped = ids.withColumn("component", F.col("set_id"))
+        by_set = by_set.withColumn("component", F.col("set_id"))
     else:
-        grouped = ids.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = grouped.groupBy("component").agg(F.min(id_col).alias("component_id")).filter("component is not null")
-    return grouped.join(smallest, "component", "left").select(id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
+        by_set = by_set.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    smallest = by_set.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that the last join is free to split a set that very many documents share.
+    groups = stored(by_set.join(smallest, "component").select("set_id", "component_id"), "set-groups")
+    return ids.join(groups, "set_id", "left").select(id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
