@@ -28,12 +28,24 @@ class Rule:
     least: int = 1
 
 
+_KEY_MARK = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: All up to the END line, unless another BEGIN or END comes first.
+_TO_END = rf"(?:[^-]|-(?!----(?:BEGIN|END)\x20))*+-----END {_KEY_MARK}"
+#: Line breaks, also written as escapes, and the marks around lines in quoted mails, comments and source code.
+_BREAK = r"""(?:[\s"',;>#*|]|\\+(?:[nrt]|u00[0-9A-Fa-f]{2}))"""
+_BASE64 = r"[A-Za-z0-9+/=]"
+#: Headers and lines of base64. A key on one line has blanks between its long runs; the run after the long ones may be its last.
+_KEY_LINES = (
+    rf"(?:{_BREAK}*+(?:(?:Proc-Type|DEK-Info):\x20*[^\s\\]++|(?:Version|Comment|Hash|Charset|MessageID):[^\n\\]*+"
+    rf"""|{_BASE64}{{40,}}+(?:{_BREAK}++{_BASE64}{{40,}}+)*+(?:{_BREAK}++{_BASE64}++)?+|=[A-Za-z0-9+/]{{4}}(?!{_BASE64})|{_BASE64}++(?=[\x20\t\r"',;+]*+(?:\n|\\|\Z))))*+"""
+)
+
 #: In this order where two secrets start at the same place. The first three are the base rules.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_MARK}(?:{_TO_END}|{_KEY_LINES})"),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abp]-[A-Za-z0-9-]{10,}"),
     Rule("web_key", r"AIza[A-Za-z0-9_-]{35}"),

@@ -87,6 +87,31 @@ def test_secrets_match_a_search_of_every_text(spark, odd_docs, no_docs):
     assert find_secrets(no_docs).count() == 0
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Made-up keys: random letters between the usual marks.
+    rng = np.random.default_rng(8)
+    lines = ["".join(rng.choice(list("ABCXYZabcxyz0189+/"), n)) for n in [64] * 400 + [21]]
+    body = "\n".join(lines)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    pgp = "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: GnuPG v1\n\n"
+    cases = {
+        f"one\n{begin}\n{body}\n{end}\ntwo": "one\n[private_key]\ntwo",
+        f"one\n{begin}\n{headers}{body}\n{end}\ntwo": "one\n[private_key]\ntwo",
+        f"{pgp}{body}\n=aB3d\n-----END PGP PRIVATE KEY BLOCK-----\ntwo": "[private_key]\ntwo",
+        '{"k": "' + f"{begin}\n{body}\n{end}\n".replace("\n", "\\n") + '"}': '{"k": "[private_key]\\n"}',
+        f"{begin}\n{body}": "[private_key]",
+        f"{begin}\r\n{headers}{body}\n\nTwo more words": "[private_key]\n\nTwo more words",
+        f"{pgp}{body}\n=aB3d\nTwo more words": "[private_key]\nTwo more words",
+        f"{begin} {body} two more".replace("\n", " "): "[private_key] two more",
+        f"{begin}\n{body}\nTwo words\n{begin}\n{body}\n{end}": "[private_key]\nTwo words\n[private_key]",
+        f"A key starts with {begin} and then has more lines": "A key starts with [private_key] and then has more lines",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in redact_secrets(docs).collect()}
+    assert [clean[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_licences_come_from_the_text_or_the_nearest_folder(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
