@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stylepulse.llm.components import connected_components
 from stylepulse.llm.hashing import SliceHasher
-from stylepulse.llm.tables import stored
+from stylepulse.llm.tables import free_name, stored
 
 #: Words in a shingle.
 WORDS = 5
@@ -62,29 +62,39 @@ class Shingler:
         return np.unique(self._hasher.hash_slices(data, starts, ends))
 
 
+def _text_key(text_col: str) -> Column:
+    """With the id, tells rows apart whose texts differ."""
+    return F.xxhash64(text_col)
+
+
+def _first_row(id_col: str) -> Column:
+    """The row with the smallest id, then the smallest text key; rows without an id come last."""
+    return F.min(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "text_key"))
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def _sets_and_sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row for each document (id, ``n_shingles``, ``set_id``), and from each task its shingle counts in blocks."""
+    """A row for each document (id, ``text_key``, ``n_shingles``, ``set_id``), and from each task its shingle counts in blocks."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, counts = Shingler(), np.zeros(COUNTERS, np.int64)
-        columns = [id_col, "n_shingles", "set_id", "block", "counts"]
+        columns = [id_col, "text_key", "n_shingles", "set_id", "block", "counts"]
         for batch in batches:
             rows = []
-            for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
+            for key, text, text_key in zip(*(batch.iloc[:, i] for i in range(3)), strict=True):
                 found = shingler.shingles(text)
                 np.add.at(counts, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
-                rows.append((key, len(found), _set_id(found) if len(found) else None, None, None))
-            out = pd.DataFrame(rows, columns=range(5), dtype=object)
+                rows.append((key, text_key, len(found), _set_id(found) if len(found) else None, None, None))
+            out = pd.DataFrame(rows, columns=range(6), dtype=object)
             yield out.set_axis(columns, axis=1)
-        parts = [(None, None, None, i, c.astype("<i8").tobytes()) for i, c in enumerate(np.split(counts, _BLOCKS))]
-        yield pd.DataFrame(parts, columns=range(5), dtype=object).set_axis(columns, axis=1)
+        parts = [(None, None, None, None, i, c.astype("<i8").tobytes()) for i, c in enumerate(np.split(counts, _BLOCKS))]
+        yield pd.DataFrame(parts, columns=range(6), dtype=object).set_axis(columns, axis=1)
 
-    schema = f"{id_col} {dict(docs.dtypes)[id_col]}, n_shingles long, set_id long, block int, counts binary"
-    return docs.select(id_col, text_col).mapInPandas(run, schema)
+    schema = f"{id_col} {dict(docs.dtypes)[id_col]}, text_key long, n_shingles long, set_id long, block int, counts binary"
+    return docs.select(id_col, text_col, _text_key(text_col)).mapInPandas(run, schema)
 
 
 def _add_counts(blocks: DataFrame) -> np.ndarray:
@@ -169,15 +179,18 @@ def _shared_lists(index: DataFrame) -> DataFrame:
 def _sets_of(docs: DataFrame, ids: DataFrame, lists: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The whole sets of all members of lists, each from one of its documents."""
     members = lists.select("set_id").distinct()
-    chosen = ids.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(id_col).alias(id_col))
+    chosen = ids.join(members, "set_id", "left_semi").groupBy("set_id").agg(_first_row(id_col).alias("row")).select("row.id", "row.text_key")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
+        shingler, seen = Shingler(), set()
         for batch in batches:
-            found = [shingler.shingles(t) for t in batch[text_col]]
-            yield pd.DataFrame({"set_id": [_set_id(x) for x in found], "shingles": [x.tobytes() for x in found]})
+            found = {_set_id(x): x.tobytes() for x in map(shingler.shingles, batch.iloc[:, 0])}
+            new = [key for key in found if key not in seen]
+            seen.update(new)
+            yield pd.DataFrame({"set_id": np.array(new, np.int64), "shingles": [found[key] for key in new]})
 
-    texts = docs.select(id_col, text_col).join(chosen.select(id_col), id_col, "left_semi").select(text_col)
+    same = F.col(id_col).eqNullSafe(chosen["id"]) & (_text_key(text_col) == chosen["text_key"])
+    texts = docs.select(id_col, text_col).join(chosen, same, "left_semi").select(text_col)
     return stored(texts.mapInPandas(run, "set_id long, shingles binary"), "shingle-sets")
 
 
@@ -231,29 +244,52 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     return x.join(y, ["shingle", "block"]).select("x", "y")
 
 
-def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: id, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
-
-    Documents without words are linked with nothing.  Rows that share an id
-    count as one document of several texts; a row without an id has no component.
-    """
-    first = stored(_sets_and_sketch(docs, id_col, text_col), "shingle-counts")
-    ids = first.filter("block is null").select(id_col, "n_shingles", "set_id")
-    counts = _add_counts(first.filter("block is not null").select("block", "counts"))
+def _with_first(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """A row for each document: id, ``text_key``, ``n_shingles`` and ``first``, the first row of its component; null without words."""
+    counted = stored(_sets_and_sketch(docs, id_col, text_col), "shingle-counts")
+    ids = counted.filter("block is null").select(id_col, "text_key", "n_shingles", "set_id")
+    counts = _add_counts(counted.filter("block is not null").select("block", "counts"))
     lists = _shared_lists(_index(docs, text_col, counts))
     components = None if lists.isEmpty() else _link_sets(lists, _sets_of(docs, ids, lists, id_col, text_col))
-    by_set = ids.filter("set_id is not null").groupBy("set_id").agg(F.min(id_col).alias("first"))
+    by_set = ids.filter("set_id is not null").groupBy("set_id").agg(_first_row(id_col).alias("first"))
     if components is None:
         by_set = by_set.withColumn("component", F.col("set_id"))
     else:
         by_set = by_set.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = by_set.groupBy("component").agg(F.min("first").alias("component_id"))
+    smallest = by_set.groupBy("component").agg(F.min("first").alias("first"))
     # Stored, so that the last join is free to split a set that very many documents share.
-    groups = stored(by_set.join(smallest, "component").select("set_id", "component_id"), "set-groups")
-    return ids.join(groups, "set_id", "left").select(id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
+    groups = stored(by_set.select("set_id", "component").join(smallest, "component").select("set_id", "first"), "set-groups")
+    return ids.join(groups, "set_id", "left").select(id_col, "text_key", "n_shingles", "first")
+
+
+def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row for each document: id, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
+
+    Documents without words are linked with nothing.  Rows that share an id are
+    grouped each by its own text; a row without an id takes the group's.
+    """
+    return _with_first(docs, id_col, text_col).select(id_col, "n_shingles", F.coalesce("first.id", id_col).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, with its columns as they are; rows without an id stay."""
-    others = group_near_duplicates(docs, id_col, text_col).filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, with its columns as they are: the one with the smallest id.
+
+    Texts decide, not ids: different texts under one id are kept, and of a row
+    that is repeated one is.  Rows without words stay.
+    """
+    rows = _with_first(docs, id_col, text_col).filter("first is not null")
+    is_first = F.col(id_col).eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
+    counted = rows.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(F.first(is_first).alias("is_first"), F.count("*").alias("n"))
+    # Most rows are first and stand alone; only the others are looked up.
+    others = stored(counted.filter("not is_first or n > 1"), "near-copies")
+    key = free_name(docs, "_text_key")
+    keyed = docs.withColumn(key, _text_key(text_col))
+
+    def same(found: DataFrame) -> Column:
+        return keyed[id_col].eqNullSafe(found["_id"]) & (keyed[key] == found["_key"])
+
+    kept = keyed.join(others, same(others), "left_anti")
+    repeated = others.filter("is_first")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, key]))
+    return kept.select(docs.columns)

@@ -187,10 +187,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, odd_docs, no_doc
     kept = keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
     expected = {component for _, _, component in _groups(odd_docs.select("doc_id", "text").collect())}
-    assert {r["doc_id"] for r in kept.collect()} == expected
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(expected)
     assert group_near_duplicates(no_docs).count() == 0
 
 
+def test_copies_are_removed_by_text_not_by_id(spark):
+    a, b, c, d = (prose(seed, 60) for seed in range(400, 404))
+    rows = [(1, a), (5, a), (5, b), (6, c), (6, c), (7, c), (None, c), (None, d), (None, d + " end"), (8, ""), (9, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept if r["doc_id"]) == Counter([(1, a), (5, b), (6, c), (8, ""), (9, None)])
+    assert [r["text"] in (d, d + " end") for r in kept if r["doc_id"] is None] == [True]
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
