@@ -1,9 +1,10 @@
 """Placing documents in shards that are balanced in bytes, tokens and rows at once.
 
-Copies of one text stay together as long as they fit.  Groups are gathered into
-a fixed number of bundles, and each bundle goes to the shard whose free capacity
-points most nearly the same way as the bundle's own load: the highest dot
-product of the two vectors.
+Copies of one text stay together as long as they fit.  Small groups are gathered
+into a fixed number of bundles; a large group is placed by itself and split only
+if no shard has room for it.  Each load goes to the shard whose free capacity
+points most nearly the same way as the load: the highest dot product of the two
+vectors.
 """
 
 from __future__ import annotations
@@ -22,15 +23,32 @@ BUNDLES_PER_SHARD = 512
 NUMBERING_PARTS = 256
 
 
-def place_bundles(loads: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each load vector (rows of ``loads``), largest first."""
+def place_loads(loads: np.ndarray, n_shards: int, groups: list[range] | tuple = ()) -> np.ndarray:
+    """The shard of each load vector (rows of ``loads``), largest first.
+
+    The rows of a group, a range of row numbers, go to one shard if any has room for all of them.
+    """
     total = np.maximum(loads.sum(axis=0), 1)
     share = loads / total
     free = np.full((n_shards, loads.shape[1]), 1 / n_shards)
     shard = np.zeros(len(loads), int)
-    for i in np.argsort(-share.max(axis=1), kind="stable"):
-        shard[i] = np.argmax(free @ share[i])
-        free[shard[i]] -= share[i]
+
+    def place(rows: list[int] | range, load: np.ndarray, shards: np.ndarray) -> None:
+        best = shards[np.argmax(free[shards] @ load)]
+        shard[rows] = best
+        free[best] -= load
+
+    grouped = {i for group in groups for i in group}
+    units = [*groups, *([i] for i in range(len(loads)) if i not in grouped)]
+    sums = np.array([share[unit].sum(axis=0) for unit in units])
+    anywhere = np.arange(n_shards)
+    for u in np.argsort(-sums.max(axis=1), kind="stable"):
+        room = np.flatnonzero((free + 1e-12 >= sums[u]).all(axis=1)) if len(units[u]) > 1 else anywhere
+        if len(room):
+            place(units[u], sums[u], room)
+        else:
+            for i in units[u]:
+                place([i], share[i], anywhere)
     return shard
 
 
@@ -38,9 +56,8 @@ def balance_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_
     """One row for each document: id, ``size``, ``text_crc32``, ``shard`` and ``slot``, its place there from 0.
 
     ``size`` is the text's UTF-8 bytes and ``ROW_BYTES``; tokens are words parted
-    by blanks.  A group of equal texts larger than a bundle's fair share is dealt
-    over several bundles, so one text that fills a third of the table does not
-    fill one shard.  A missing text counts as empty, but not as equal to an empty one.
+    by blanks.  A group of equal texts that no shard has room for is dealt over
+    several, so one text that fills a third of the table does not fill one shard.  A missing text counts as empty, but not as equal to an empty one.
     """
     n_bundles = n_shards * BUNDLES_PER_SHARD
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -70,14 +87,22 @@ def _place_rows(rows: DataFrame, id_col: str, total, n_shards: int, n_bundles: i
     large = group.filter((share > 1 / (8 * n_shards)) & (F.col("rows") > 1)).select(
         "text_key", F.ceil(share * 8 * n_shards).cast("int").alias("parts")
     )
+    # Each large group has bundles of its own, after those that the others share.
+    groups, places, end = [], [], n_bundles
+    for key, parts in sorted(large.collect()):
+        groups.append(range(end, end + parts))
+        places.append((key, parts, end))
+        end += parts
+    own = rows.sparkSession.createDataFrame(places, "text_key binary, parts int, first_bundle int")
     by_text = F.pmod(F.xxhash64("text_key"), F.lit(n_bundles)).cast("int")
-    spread = F.pmod(F.xxhash64("text_key") + F.pmod(F.xxhash64(id_col), F.col("parts")) * 7919, F.lit(n_bundles)).cast("int")
-    bundled = rows.join(F.broadcast(large), "text_key", "left").withColumn("bundle", F.coalesce(spread, by_text))
-    loads = bundled.groupBy("bundle").agg(F.sum("size"), F.sum("tokens"), F.count("*")).toPandas().sort_values("bundle")
-    shard = np.zeros(n_bundles, int)
-    shard[loads["bundle"]] = place_bundles(loads.iloc[:, 1:].to_numpy(float), n_shards)
-    places = rows.sparkSession.createDataFrame(list(enumerate(shard.tolist())), "bundle int, shard int")
-    return bundled.join(F.broadcast(places), "bundle")
+    by_part = (F.col("first_bundle") + F.pmod(F.xxhash64(id_col), F.col("parts"))).cast("int")
+    bundled = rows.join(F.broadcast(own), "text_key", "left").withColumn("bundle", F.coalesce(by_part, by_text))
+    measured = bundled.groupBy("bundle").agg(F.sum("size"), F.sum("tokens"), F.count("*")).toPandas()
+    loads = np.zeros((end, len(measures)))
+    loads[measured["bundle"]] = measured.iloc[:, 1:].to_numpy(float)
+    shard = place_loads(loads, n_shards, groups)
+    shards = rows.sparkSession.createDataFrame(list(enumerate(shard.tolist())), "bundle int, shard int")
+    return bundled.join(F.broadcast(shards), "bundle")
 
 
 def _number(placed: DataFrame, id_col: str) -> DataFrame:

@@ -51,6 +51,21 @@ def test_shards_are_even_and_gapless(spark, no_docs, odd_docs):
     assert balance_shards(no_docs, 3).count() == 0
 
 
+def test_copies_stay_in_one_shard_that_has_room(spark):
+    # Groups of 30 and 60 copies among 1,000 rows; a shard has room for 100.
+    texts = [prose(500 + g, 40) for g, n in enumerate([30] * 8 + [60] * 4) for _ in range(n)] + [prose(600, 40)] * 250
+    texts += [prose(1000 + i, 40) for i in range(1000 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards: dict[str, set[int]] = {}
+    rows = balance_shards(docs, 10).collect()
+    for r in rows:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(shards.pop(texts[480])) > 2
+    assert {len(s) for s in shards.values()} == {1}
+    sizes = Counter(r["shard"] for r in rows)
+    assert len(sizes) == 10 and max(sizes.values()) < 1.2 * min(sizes.values())
+
+
 def test_trigram_queries():
     assert trigram_query("ab[cd]e") == [{frozenset({"abc", "bce"}), frozenset({"abd", "bde"})}]
     assert trigram_query("[0-9a-f]{32,}") == []
