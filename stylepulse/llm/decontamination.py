@@ -4,6 +4,9 @@ If an item stands in a text with at most ``k`` edits, then one of any ``k + 1``
 pieces of it stands there unchanged.  All pieces of all items are searched in one
 pass over each text, and only around a piece that was found is the edit distance
 worked out, with the bit-parallel method of Myers.
+
+Short items are searched for as they are, as whole words.  There, signs between
+numbers count too, so that a sum is not found in every list of numbers.
 """
 
 from __future__ import annotations
@@ -17,14 +20,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stylepulse.llm.tables import stored
+
 #: Letters of an item for each edit that is allowed.
 LETTERS_PER_EDIT = 20
-#: Shorter items are too common to prove that a text holds a test.
+#: Shorter items must stand in a text unchanged and as whole words.
 MIN_ITEM_LETTERS = 24
+#: A short item in more than this share of all documents, and in more than so many, is a common phrase and no leak.
+COMMON_SHARE, COMMON_DOCS = 0.001, 10
 #: Letters of test items that are searched for together; more items take more passes.
 ITEM_LETTERS_PER_PASS = 20_000_000
 
 _GAP = re.compile(r"[\W_]+")
+_SIGNS = re.compile(r"(?<=\w)\s*[+*=<>^×÷]+\s*(?=\w)|(?<=\d)\s*[-/−]\s*(?=\d)|(?<=\d)[.,:](?=\d)")
+#: Letters of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+_NO_GAP = re.compile(f"(?<={_UNSPACED}) (?={_UNSPACED})")
+_WORD_EDGE = re.compile(f" |{_UNSPACED}")
 
 
 def plain(text: str | None) -> str:
@@ -32,6 +44,12 @@ def plain(text: str | None) -> str:
     return _GAP.sub(" ", (text or "").lower()).strip()
 
 
+def plain_with_signs(text: str | None) -> str:
+    """Like ``plain``, but signs between numbers are words, and scripts without blanks between words have none."""
+    named = _SIGNS.sub(lambda m: f" {''.join(f'sign{ord(c)}' for c in m[0].strip())} ", text or "")
+    return _NO_GAP.sub("", plain(named))
+
+
 def fewest_edits(item: str, text: str) -> int:
     """The edit distance of ``item`` to the part of ``text`` most like it."""
     where: dict[str, int] = {}
@@ -53,10 +71,18 @@ def fewest_edits(item: str, text: str) -> int:
 
 
 class ItemFinder:
-    """Finds items in texts; ``items`` are (id, plain text) pairs."""
+    """Finds items in texts; ``items`` are (id, plain text) pairs, ``short`` ones have signs."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], short: list[tuple[int, str]] | tuple = ()):
         self._items = items
+        whole: dict[str, list[int]] = {}
+        for key, item in short:
+            whole.setdefault(item, []).append(key)
+        self._short = ahocorasick.Automaton()
+        for item, keys in whole.items():
+            self._short.add_word(item, (item, keys))
+        if whole:
+            self._short.make_automaton()
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, item) in enumerate(items):
             parts = len(item) // LETTERS_PER_EDIT + 1
@@ -69,6 +95,18 @@ class ItemFinder:
         if pieces:
             self._pieces.make_automaton()
 
+    def find_short(self, text: str | None) -> list[tuple[int, int]]:
+        """(item id, 0) of every short item that stands in the text as whole words."""
+        if not len(self._short) or not (text := plain_with_signs(text)):
+            return []
+        text = f" {text} "
+        found: dict[str, list[int]] = {}
+        for end, (item, keys) in self._short.iter(text):
+            start = end + 1 - len(item)
+            if item not in found and _WORD_EDGE.search(text[start - 1 : start + 1]) and _WORD_EDGE.search(text[end : end + 2]):
+                found[item] = keys
+        return [(key, 0) for keys in found.values() for key in keys]
+
     def find(self, text: str | None) -> list[tuple[int, int]]:
         """(item id, edits) of every item in the text, in order of items."""
         text = plain(text)
@@ -92,8 +130,8 @@ class ItemFinder:
 
 
 @cache
-def _finder(items: tuple[tuple[int, str], ...]) -> ItemFinder:
-    return ItemFinder(list(items))
+def _finder(items: tuple[tuple[int, str], ...], short: tuple[tuple[int, str], ...]) -> ItemFinder:
+    return ItemFinder(list(items), list(short))
 
 
 def find_test_items(
@@ -101,8 +139,9 @@ def find_test_items(
 ) -> DataFrame:
     """One row for each document and test item that it holds: the two ids and ``edits``.
 
-    Case, punctuation and spacing do not count.  Items without text or shorter
-    than ``MIN_ITEM_LETTERS`` are not searched for.  Equal items are all reported.
+    Case, punctuation and spacing do not count.  Items shorter than
+    ``MIN_ITEM_LETTERS`` are found only unchanged; they can be common phrases.
+    Items without letters and digits are not searched for.  Equal items are all reported.
     """
     letters = tests.agg(F.sum(F.length(item_text_col))).first()[0] or 0
     passes = int(letters // ITEM_LETTERS_PER_PASS) + 1
@@ -111,12 +150,13 @@ def find_test_items(
     for i in range(passes):
         some = tests.filter(F.pmod(F.xxhash64(item_col, item_text_col), F.lit(passes)) == i).select(item_col, item_text_col).collect()
         items = tuple((key, text) for key, raw in some if len(text := plain(raw)) >= MIN_ITEM_LETTERS)
-        sent = docs.sparkSession.sparkContext.broadcast(items)
+        short = tuple((key, plain_with_signs(raw)) for key, raw in some if 0 < len(plain(raw)) < MIN_ITEM_LETTERS)
+        sent = docs.sparkSession.sparkContext.broadcast((items, short))
 
         def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            finder = _finder(sent.value)
+            finder = _finder(*sent.value)
             for batch in batches:
-                rows = [(key, *hit) for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True) for hit in finder.find(text)]
+                rows = [(key, *hit) for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True) for hit in finder.find(text) + finder.find_short(text)]
                 yield pd.DataFrame(rows, columns=["a", "b", "c"]).set_axis(["doc", "item", "edits"], axis=1)
 
         hits = docs.select(id_col, text_col).mapInPandas(search, f"doc {doc_type}, item {item_type}, edits int")
@@ -125,6 +165,13 @@ def find_test_items(
 
 
 def drop_leaks(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no test item, with their columns as they are."""
-    leaks = find_test_items(docs, tests, id_col, text_col).select(F.col(id_col).alias("_leak")).distinct()
+    """The documents that hold no test item, with their columns as they are; short items that are common phrases do not count."""
+    hits = stored(find_test_items(docs, tests, id_col, text_col).toDF("_leak", "_item", "edits"), "leaks")
+    length = F.udf(lambda text: len(plain(text)), "int")
+    short = tests.select(F.col("item_id").alias("_item"), length("text").alias("n")).filter(f"n < {MIN_ITEM_LETTERS}").select("_item").distinct()
+    if not short.isEmpty():
+        most = max(COMMON_DOCS, COMMON_SHARE * docs.count())
+        common = hits.join(short, "_item", "left_semi").groupBy("_item").count().filter(F.col("count") > most)
+        hits = hits.join(common, "_item", "left_anti")
+    leaks = hits.select("_leak").distinct()
     return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_leak")), "left_anti")

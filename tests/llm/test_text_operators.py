@@ -175,6 +175,18 @@ def test_leaks_are_found_with_a_few_edits(spark, odd_docs, no_docs):
     assert find_test_items(no_docs, tests).count() == find_test_items(docs, tests.filter("item_id < 0")).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    # Made-up test items and texts.
+    items = ["Who is Ada?", "12 + 7 = ?", "天空是什么颜色？", "cat", "?!"]
+    texts = ["So, who is  ADA, then", "who is Adam", "is 12+7 more", "12, 7 and 12-7", "他问天空是什么\n颜色。", "concatenate", "a cat!", None, "?!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {tuple(r) for r in find_test_items(docs, tests).collect()} == {(0, 0, 0), (2, 1, 0), (4, 2, 0), (6, 3, 0)}
+    assert {r["doc_id"] for r in drop_leaks(docs, tests).collect()} == {1, 3, 5, 7, 8}
+    common = spark.createDataFrame([(i, "a cat" if i else "who is Ada") for i in range(20)], "doc_id long, text string")
+    assert {r["doc_id"] for r in drop_leaks(common, tests).collect()} == set(range(1, 20))
+
+
 def _groups(rows) -> set[tuple[int, int, int]]:
     """Sizes and components by comparing all pairs."""
     sets = {}
