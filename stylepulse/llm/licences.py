@@ -1,16 +1,21 @@
 """Which licence a file is under: from its own text, or from a licence file in a folder above it.
 
 Passages that speak of rights are compared with the notices of known licences by
-the cosine of their TF-IDF vectors.  A file without a notice of its own inherits
+the cosine of their TF-IDF vectors: single sentences with short notices, and
+paragraphs, comment blocks and whole licence files, with line breaks joined, with
+the standard headers and texts in the folder ``notices``.  A file without a notice of its own inherits
 from the nearest folder, upwards, that has a licence file.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by licence, as their publishers word them.
+#: Short notices by licence.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -32,31 +37,70 @@ _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 _LICENCE_FILE = r"(?i)(?:^|/)(?:licen[sc]e|copying)(?:[.-][^/]*)?$"
 
 
+_COMMENT_BLOCK = r"(?s)/\*.*?\*/|<!--.*?-->|(?m:^[ \t]*(?:#|//|--|;|%)[^\n]*+\n?)++"
+_COMMENT_MARK = r"(?m)^[ \t]*(?:#+|/\*+|//+|\*+/?|--+|;+|%+|<!--)?[ \t]*|\r"
+
+
+@cache
+def standard_notices() -> tuple[tuple[str, str], ...]:
+    """Standard headers, titles and texts by licence; of a header also its first paragraph, which names the licence."""
+    found = []
+    for path in sorted((Path(__file__).parent / "notices").glob("*.txt")):
+        licence, kind = path.stem.split("_")
+        text = path.read_text()
+        found.append((licence, text))
+        if kind == "header" and "\n\n" in text:
+            found.append((licence, text.split("\n\n")[0]))
+    return tuple(found)
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
-def match_notices(passages: DataFrame) -> DataFrame:
-    """``passage``, ``licence`` and ``cosine`` for every different passage that is like a notice."""
+def match_notices(passages: DataFrame, known: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+    """``key`` (the passage's hash), ``licence`` and ``cosine`` for every different passage that is like a notice."""
     spark = passages.sparkSession
-    notices = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(NOTICES)], "notice int, text string")
+    notices = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(known)], "notice int, text string")
     counted = notices.select("notice", F.explode(_terms(F.col("text"))).alias("term")).groupBy("notice", "term").agg(F.count("*").alias("n"))
-    rarest = F.log(F.lit(1.0 + len(NOTICES))) + 1
-    rarity = counted.groupBy("term").agg((F.log(F.lit(1.0 + len(NOTICES)) / (1 + F.count("*"))) + 1).alias("idf"))
+    rarest = F.log(F.lit(1.0 + len(known))) + 1
+    rarity = counted.groupBy("term").agg((F.log(F.lit(1.0 + len(known)) / (1 + F.count("*"))) + 1).alias("idf"))
     weighed = counted.join(rarity, "term").withColumn("weight", F.col("n") * F.col("idf"))
     norms = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     by_term = weighed.join(norms, "notice").groupBy("term", "idf").agg(
         F.map_from_entries(F.collect_list(F.struct("notice", F.col("weight") / F.col("norm")))).alias("in_notices")
     )
-    found = passages.select("passage").distinct()
-    terms = found.select("passage", F.explode(_terms(F.col("passage"))).alias("term")).groupBy("passage", "term").agg(F.count("*").alias("n"))
+    found = passages.select("key", "passage").dropDuplicates(["key"])
+    terms = found.select("key", F.explode(_terms(F.col("passage"))).alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
     own = terms.join(F.broadcast(by_term), "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", rarest))
-    alike = [F.sum(F.col("weight") * F.coalesce(F.col("in_notices")[i], F.lit(0.0))) for i in range(len(NOTICES))]
-    scored = own.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.array(*alike).alias("alike"))
+    alike = [F.sum(F.col("weight") * F.coalesce(F.col("in_notices")[i], F.lit(0.0))) for i in range(len(known))]
+    scored = own.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.array(*alike).alias("alike"))
     best = F.array_position("alike", F.array_max("alike")).cast("int")
-    names = F.array(*[F.lit(name) for name, _ in NOTICES])
+    names = F.array(*[F.lit(name) for name, _ in known])
     cosine = F.array_max("alike") / F.col("norm")
-    return scored.select("passage", F.element_at(names, best).alias("licence"), cosine.alias("cosine")).filter(F.col("cosine") >= LEAST_COSINE)
+    return scored.select("key", F.element_at(names, best).alias("licence"), cosine.alias("cosine")).filter(F.col("cosine") >= LEAST_COSINE)
+
+
+def _passages(files: DataFrame) -> DataFrame:
+    """The passages of each file that speak of rights: ``path``, ``whole`` (a comment block or licence file), ``passage`` and ``key``."""
+    text = F.col("text")
+
+    def unmarked(block: Column) -> Column:
+        """Without comment marks; a word that is broken at its hyphen is whole again."""
+        return F.regexp_replace(F.regexp_replace(block, _COMMENT_MARK, ""), r"(?<=\w)-\n(?=\w)", "-")
+
+    joined = F.transform(F.split(unmarked(text), r"\n\s*\n"), lambda p: F.regexp_replace(p, r"\s+", " "))
+    sentences = F.flatten(F.transform(joined, lambda p: F.split(p, _PASSAGE_END)))
+    parts = F.array_distinct(F.concat(F.split(text, _PASSAGE_END), sentences, joined))
+    blocks = F.transform(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), F.lit(0)), unmarked)
+    wholes = F.when(F.col("path").rlike(_LICENCE_FILE), F.concat(blocks, F.array(unmarked(text)))).otherwise(blocks)
+
+    def sized(passages: Column, whole: bool) -> Column:
+        return F.transform(passages, lambda p: F.struct(F.lit(whole).alias("whole"), p.alias("passage")))
+
+    speaking = F.filter(F.concat(sized(parts, False), sized(wholes, True)), lambda x: x["passage"].rlike(_SPEAKS_OF_RIGHTS))
+    found = files.filter(text.rlike(_SPEAKS_OF_RIGHTS)).select("path", F.explode(speaking).alias("x")).select("path", "x.*")
+    return found.withColumn("key", F.md5(F.col("passage").cast("binary")))
 
 
 def find_licences(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
@@ -64,14 +108,15 @@ def find_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     ``origin`` is ``text`` for a file with a notice of its own, ``folder`` for one
     that inherits from the licence file in ``from_folder``, and null if neither
-    is found.  Of several notices the most alike counts, then the first by name.
+    is found.  Of several notices a whole block counts first, then the most alike.
     Rows that share a path are one file; a row without a path has no folder.
     """
     paths = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    speaking = paths.filter(F.col("text").rlike(_SPEAKS_OF_RIGHTS)).select("path", F.explode(F.split("text", _PASSAGE_END)).alias("passage"))
-    speaking = speaking.filter(F.col("passage").rlike(_SPEAKS_OF_RIGHTS))
-    best = F.max(F.struct("cosine", "licence"))
-    own = speaking.join(match_notices(speaking), "passage").groupBy("path").agg(best.alias("own"))
+    speaking = _passages(paths)
+    matched = match_notices(speaking).union(match_notices(speaking, standard_notices()))
+    # A whole block tells licences apart that begin alike.
+    best = F.max(F.struct("whole", "cosine", "licence"))
+    own = speaking.select("path", "whole", "key").join(matched, "key").groupBy("path").agg(best.alias("own"))
 
     folder = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
     licence_files = own.filter(F.col("path").rlike(_LICENCE_FILE)).groupBy(folder.alias("above")).agg(F.max("own").alias("given"))

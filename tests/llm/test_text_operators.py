@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from made_up import WORDS, prose
 
-from stylepulse.llm import toxicity
+from stylepulse.llm import licences, toxicity
 from stylepulse.llm.decontamination import drop_leaks, fewest_edits, find_test_items
 from stylepulse.llm.jaccard import group_near_duplicates, keep_one_of_each
 from stylepulse.llm.licences import find_licences
@@ -151,6 +153,24 @@ def test_licences_come_from_the_text_or_the_nearest_folder(spark):
     }
 
 
+def test_standard_notices_are_known_as_files_carry_them(spark):
+    notices = Path(licences.__file__).parent / "notices"
+
+    def header(name: str, mark: str, width: int) -> str:
+        paragraphs = (notices / f"{name}.txt").read_text().split("\n\n")
+        lines = [line for p in ["Copyright (C) 2020 A. Writer", *paragraphs] for line in [*textwrap.wrap(" ".join(p.split()), width), ""]]
+        return "\n".join(f"{mark} {line}".rstrip() for line in lines) + "\n\nx = 1\n"
+
+    headers = ["GPL-3.0", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "Apache-2.0", "CC-BY-4.0", "CC-BY-SA-4.0"]
+    files = [(f"{n}/{i}.py", header(f"{n}_header", mark, width)) for n in headers for i, (mark, width) in enumerate([("#", 60), ("//", 76), ("", 50)])]
+    files.append(("Apache-2.0/asf.py", header("Apache-2.0_foundation-header", "#", 70)))
+    texts = ["GPL-3.0", "GPL-2.0", "LGPL-3.0", "MPL-2.0", "Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause"]
+    files += [(f"{n}/LICENSE", "Copyright 2020 A. Writer\n\n" + (notices / f"{n}_text.txt").read_text()) for n in texts]
+    files.append(("GPL-3.0/COPYING", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"))
+    found = find_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: (r["licence"], r["origin"]) for r in found} == {path: (path.split("/")[0], "text") for path, _ in files}
+
+
 def test_edit_distance_to_the_best_part():
     rng = np.random.default_rng(5)
     for _ in range(300):
