@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stylepulse.llm.alignment import align_tokenizers, default_piece_model
 from stylepulse.llm.decontamination import find_test_items
 from stylepulse.llm.jaccard import group_near_duplicates
 from stylepulse.llm.packing import pack_documents
 from stylepulse.llm.quality import rejected_by, rule_ledger
+from stylepulse.llm.repeats import remove_repeats
 from stylepulse.llm.secrets import BASE_KINDS, find_secrets
 from stylepulse.llm.shards import balance_shards
 from stylepulse.llm.token_files import read_token_files, write_token_files
@@ -91,3 +93,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shingle count and group of near duplicates."""
     return group_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens in the two default vocabularies are linked, and how common the links are."""
+    return align_tokenizers(_table(spark, tables_dir, "documents"), default_vocabulary(), default_piece_model())
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words, those in repeated passages, and a digest of the text without them."""
+    kept = remove_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
