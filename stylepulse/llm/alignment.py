@@ -60,7 +60,7 @@ class Aligner:
     """Encodes texts with a byte-level BPE file (A) and a sentence piece model (B) and links their tokens."""
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        self._encoder = text_encoder(byte_vocabulary)
+        self._encoder = text_encoder(byte_vocabulary, plain_marks=True)
         self._pieces = SentencePieceProcessor(model_file=piece_model)
         with open(byte_vocabulary, encoding="utf-8") as file:
             written = json.load(file)

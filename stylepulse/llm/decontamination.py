@@ -20,14 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stylepulse.llm.tables import stored
+from stylepulse.llm.tables import free_name, stored, as_text
 
 #: Letters of an item for each edit that is allowed.
 LETTERS_PER_EDIT = 20
 #: Shorter items must stand in a text unchanged and as whole words.
-MIN_ITEM_LETTERS = 24
-#: A short item in more than this share of all documents, and in more than so many, is a common phrase and no leak.
-COMMON_SHARE, COMMON_DOCS = 0.001, 10
+MIN_ITEM_LETTERS = LETTERS_PER_EDIT
 #: Letters of test items that are searched for together; more items take more passes.
 ITEM_LETTERS_PER_PASS = 20_000_000
 
@@ -156,22 +154,21 @@ def find_test_items(
         def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             finder = _finder(*sent.value)
             for batch in batches:
-                rows = [(key, *hit) for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True) for hit in finder.find(text) + finder.find_short(text)]
+                rows = [(key, str(item), edits) for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True) for item, edits in finder.find(text) + finder.find_short(text)]
                 yield pd.DataFrame(rows, columns=["a", "b", "c"]).set_axis(["doc", "item", "edits"], axis=1)
 
-        hits = docs.select(id_col, text_col).mapInPandas(search, f"doc {doc_type}, item {item_type}, edits int")
+        hits = docs.select(as_text(id_col), text_col).mapInPandas(search, "doc string, item string, edits int")
+        hits = hits.select(F.col("doc").cast(doc_type), F.col("item").cast(item_type), "edits")
         result = hits if result is None else result.union(hits)
     return result.toDF(id_col, item_col, "edits")
 
 
 def drop_leaks(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no test item, with their columns as they are; short items that are common phrases do not count."""
-    hits = stored(find_test_items(docs, tests, id_col, text_col).toDF("_leak", "_item", "edits"), "leaks")
-    length = F.udf(lambda text: len(plain(text)), "int")
-    short = tests.select(F.col("item_id").alias("_item"), length("text").alias("n")).filter(f"n < {MIN_ITEM_LETTERS}").select("_item").distinct()
-    if not short.isEmpty():
-        most = max(COMMON_DOCS, COMMON_SHARE * docs.count())
-        common = hits.join(short, "_item", "left_semi").groupBy("_item").count().filter(F.col("count") > most)
-        hits = hits.join(common, "_item", "left_anti")
-    leaks = hits.select("_leak").distinct()
-    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that hold no test item, with their columns as they are.
+
+    A short item that is also a common phrase removes every document with it; leave
+    such items out of ``tests`` to keep those.  Rows that share an id go together.
+    """
+    name = free_name(docs, "_leak")
+    leaks = stored(find_test_items(docs, tests, id_col, text_col).select(F.col(id_col).alias(name)).distinct(), "leaks")
+    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col(name)), "left_anti")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stylepulse.llm.components import connected_components
 from stylepulse.llm.hashing import SliceHasher
-from stylepulse.llm.tables import free_name, stored
+from stylepulse.llm.tables import as_text, free_name, stored
 
 #: Words in a shingle.
 WORDS = 5
@@ -93,8 +93,9 @@ def _sets_and_sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         parts = [(None, None, None, None, i, c.astype("<i8").tobytes()) for i, c in enumerate(np.split(counts, _BLOCKS))]
         yield pd.DataFrame(parts, columns=range(6), dtype=object).set_axis(columns, axis=1)
 
-    schema = f"{id_col} {dict(docs.dtypes)[id_col]}, text_key long, n_shingles long, set_id long, block int, counts binary"
-    return docs.select(id_col, text_col, _text_key(text_col)).mapInPandas(run, schema)
+    schema = f"{id_col} string, text_key long, n_shingles long, set_id long, block int, counts binary"
+    found = docs.select(as_text(id_col), text_col, _text_key(text_col)).mapInPandas(run, schema)
+    return found.withColumn(id_col, F.col(id_col).cast(dict(docs.dtypes)[id_col]))
 
 
 def _add_counts(blocks: DataFrame) -> np.ndarray:

@@ -116,7 +116,10 @@ def find_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     matched = match_notices(speaking).union(match_notices(speaking, standard_notices()))
     # A whole block tells licences apart that begin alike.
     best = F.max(F.struct("whole", "cosine", "licence"))
-    own = speaking.select("path", "whole", "key").join(matched, "key").groupBy("path").agg(best.alias("own"))
+    # The text of AGPL-3.0 is that of GPL-3.0 but for its title and one section.
+    affero = F.col("whole") & F.col("licence").startswith("GPL") & F.col("passage").rlike(r"(?i)^\s*GNU AFFERO GENERAL PUBLIC")
+    matched = speaking.join(matched, "key").withColumn("licence", F.when(affero, "AGPL-3.0").otherwise(F.col("licence")))
+    own = matched.groupBy("path").agg(best.alias("own"))
 
     folder = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
     licence_files = own.filter(F.col("path").rlike(_LICENCE_FILE)).groupBy(folder.alias("above")).agg(F.max("own").alias("given"))

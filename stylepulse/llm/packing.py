@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stylepulse.llm.tables import stored
+from stylepulse.llm.tables import as_text, stored
 from stylepulse.llm.tokens import text_encoder
 
 _PIECES = "piece int, start long, length int, ids_crc32 long, ids binary, part int, within long"
@@ -85,16 +85,17 @@ class _Places:
         return row[:, 3] + nth // row[:, 2], row[:, 4] + nth % row[:, 2] * length
 
 
-def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_documents(
+    docs: DataFrame, vocabulary: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text", plain_marks: bool = False
+) -> DataFrame:
     """One row for each piece: a document's ids and ``end_id``, cut only if longer than ``capacity``.
 
     All pieces of a cut document but the first are full.  ``within`` numbers the
     pieces of one length in ``part``, the task that made them.
     """
-    schema = f"{id_col} {dict(docs.dtypes)[id_col]}, {_PIECES}"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, seen = text_encoder(vocabulary), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encoder, part, seen = text_encoder(vocabulary, plain_marks), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some, rows = batch.iloc[at : at + 500], []
@@ -108,19 +109,22 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int,
                         seen[end - start] += 1
                 yield pd.DataFrame(rows, columns=range(8)).set_axis([id_col, *[c.split()[0] for c in _PIECES.split(", ")]], axis=1)
 
-    return docs.select(id_col, text_col).mapInPandas(cut, schema)
+    pieces = docs.select(as_text(id_col), text_col).mapInPandas(cut, f"{id_col} string, {_PIECES}")
+    return pieces.withColumn(id_col, F.col(id_col).cast(dict(docs.dtypes)[id_col]))
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", plain_marks: bool = False
 ) -> DataFrame:
     """Pieces of documents with their place: ``sequence_id`` and ``offset``.
 
     Columns: the id, ``piece``, ``start`` (ids of the document before it),
     ``length``, ``ids_crc32``, ``ids`` (little-endian, 32 bits), ``sequence_id``
     and ``offset``.  A missing text is packed as an empty one: its end id alone.
+    Rows that share an id are packed each by itself.  ``plain_marks`` is that of
+    ``TextEncoder``.
     """
-    pieces = stored(cut_documents(docs, vocabulary, end_id, capacity, id_col, text_col), "pieces")
+    pieces = stored(cut_documents(docs, vocabulary, end_id, capacity, id_col, text_col, plain_marks), "pieces")
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = sizes.withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
     # One count for each length, of which there are at most `capacity`.

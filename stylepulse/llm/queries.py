@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stylepulse.llm.alignment import align_tokenizers, default_piece_model
 from stylepulse.llm.decontamination import find_test_items
 from stylepulse.llm.jaccard import group_near_duplicates
+from stylepulse.llm.licences import find_licences
 from stylepulse.llm.packing import pack_documents
 from stylepulse.llm.quality import rejected_by, rule_ledger
 from stylepulse.llm.repeats import remove_repeats
@@ -36,9 +37,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures and failure bits of every document, with the verdicts of the base and the web policy."""
     ledger = rule_ledger(_table(spark, tables_dir, "documents"))
-    return ledger.withColumns(
-        {"base_failed": rejected_by(F.col("failures"), "base-1"), "kept": ~rejected_by(F.col("failures"), "web-1")}
-    )
+    verdicts = [rejected_by(F.col("failures"), "base-1").alias("base_failed"), (~rejected_by(F.col("failures"), "web-1")).alias("kept")]
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return ledger.select(*first, *verdicts, *[c for c in ledger.columns if c not in first])
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,6 +48,12 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_files(spark, path, with_ids=False)
 
 
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence that each document's own text names; documents lie in no folder, so none inherits one."""
+    found = find_licences(_table(spark, tables_dir, "documents").select(F.col("doc_id").cast("string").alias("path"), "text"))
+    return found.select(F.col("path").cast("long").alias("doc_id"), "licence", "cosine", "origin")
+
+
 def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark, exactly or with a few edits."""
     return find_test_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

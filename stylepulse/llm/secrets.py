@@ -8,6 +8,7 @@ one for plain hexadecimal digits, is tried on every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as parts
 from re import _parser
@@ -53,6 +54,10 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 
+_SPAN = "struct<start:int,place:int,end:int,kind:string>"
+#: Spans of a text that are handled together.
+_STRETCH = 256
+
 #: Different strings that a part of a pattern may stand for before it counts as unknown.
 _MOST_STRINGS = 64
 
@@ -129,40 +134,65 @@ def _candidates(postings: DataFrame, rules: tuple[Rule, ...], id_col: str) -> Da
     return held.select(F.col(id_col).alias("_id"), kinds.alias("_kinds")).filter(F.size("_kinds") > 0)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fold(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Goes through an array with a position in a text: ``at``, the last position, and ``out``, what was found, in arrays of bounded size.
+
+    ``step`` takes the position and an item and gives the next position and a found
+    ``kind`` or null.  Adding to one long array would copy it for every item.
+    """
+
+    def add(seen: Column, item: Column) -> Column:
+        at, found = step(seen["at"], item)
+        return F.struct(at.alias("at"), F.concat(seen["out"], F.array_compact(F.array(found.cast(kind)))).alias("out"))
+
+    def add_stretch(seen: Column, stretch: Column) -> Column:
+        start = F.struct(seen["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+        return _bound(F.aggregate(stretch, start, add), lambda x: F.struct(x["at"].alias("at"), F.concat(seen["out"], F.array(x["out"])).alias("out")))
+
+    def stretches(every: Column) -> Column:
+        last = F.floor(F.greatest(F.size(every) - 1, F.lit(0)) / _STRETCH).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(every, i * _STRETCH + 1, _STRETCH))
+
+    return F.aggregate(_bound(items, stretches), F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out")), add_stretch)
+
+
 def _matches(text: Column, rule: Rule, place: int) -> Column:
     """Spans of a rule in a text: matches from left to right that do not overlap, then those that are long enough."""
     # Each match follows the last one after a gap, whose length gives the position.
     pattern = F.lit(rf"(?s)\G(.*?)({rule.pattern})")
     found = F.arrays_zip(*[F.regexp_extract_all(text, pattern, F.lit(g)).alias(n) for g, n in ((1, "gap"), (2, "hit"), (rule.group + 2, "value"))])
-    span = "struct<start:int,place:int,end:int,kind:string>"
 
-    def add(seen: Column, match: Column) -> Column:
-        start = seen["at"] + F.length(match["gap"])
+    def step(at: Column, match: Column) -> tuple[Column, Column]:
+        start = at + F.length(match["gap"])
         end = start + F.length(match["hit"])
-        one = F.array(F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind")).cast(span))
-        long_enough = F.length(match["value"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(seen["spans"], one)).otherwise(seen["spans"]).alias("spans"))
+        return end, F.when(F.length(match["value"]) >= rule.least, F.struct(start, F.lit(place), end, F.lit(rule.kind)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    return F.aggregate(found, start, add, lambda seen: seen["spans"])
+    return F.flatten(_fold(found, _SPAN, step)["out"])
 
 
 def _with_spans(docs: DataFrame, name: str, rules: tuple[Rule, ...], id_col: str, text_col: str) -> DataFrame:
     candidates = stored(_candidates(trigram_postings(docs, rules, id_col, text_col), rules, id_col), "secret-candidates")
-    joined = docs.join(candidates, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    nothing = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
+    key, kinds = free_name(docs, "_id"), free_name(docs, "_kinds")
+    joined = docs.join(candidates.toDF(key, kinds), F.col(id_col).eqNullSafe(F.col(key)), "left")
+    nothing = F.array().cast(f"array<{_SPAN}>")
     each = []
     for place, rule in enumerate(rules):
-        listed = F.array_contains("_kinds", rule.kind) if trigram_query(rule.pattern) else F.col(text_col).rlike(rule.pattern)
+        listed = F.array_contains(kinds, rule.kind) if trigram_query(rule.pattern) else F.col(text_col).rlike(rule.pattern)
         each.append(F.when(listed, _matches(F.col(text_col), rule, place)).otherwise(nothing))
-    return joined.withColumn(name, F.array_sort(F.flatten(F.array(*each)))).drop("_id", "_kinds")
+    return joined.withColumn(name, F.array_sort(F.flatten(F.array(*each)))).drop(key, kinds)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: id and ``secrets``, spans with ``start``, ``end`` (exclusive) and ``kind``.
 
     Positions count code points.  Spans of different kinds may overlap; they are
-    ordered by start, then as the rules are.  A missing text has no secrets.
+    ordered by start, then as the rules are.  A missing text has no secrets; repeated
+    rows stay.
     """
     found = _with_spans(docs.select(id_col, text_col), "_spans", rules, id_col, text_col)
     spans = F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
@@ -174,12 +204,22 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str
     name = free_name(docs, "_secrets")
     text = F.col(text_col)
 
-    def cover(seen: Column, span: Column) -> Column:
-        before = text.substr(seen["at"] + 1, span["start"] - seen["at"])
-        out = F.when(span["start"] >= seen["at"], F.concat(seen["out"], before, F.lit("["), span["kind"], F.lit("]"))).otherwise(seen["out"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), out.alias("out"))
+    def cover(at: Column, span: Column) -> tuple[Column, Column]:
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.struct(at, span["start"], span["kind"]))
+
+    def write(stretch: Column) -> Column:
+        first = stretch[0]["after"]
+
+        def replaced(part: Column) -> Column:
+            pieces = F.transform(stretch, lambda s: F.concat(part.substr(s["after"] - first + 1, s["start"] - s["after"]), F.lit("["), s["kind"], F.lit("]")))
+            return F.array_join(pieces, "")
+
+        return _bound(text.substr(first + 1, F.element_at(stretch, -1)["start"] - first), replaced)
+
+    def rewrite(covered: Column) -> Column:
+        some = F.filter(covered["out"], lambda x: F.size(x) > 0)
+        return F.concat(F.array_join(F.transform(some, write), ""), text.substr(covered["at"] + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(name, start, cover, lambda seen: F.concat(seen["out"], text.substr(seen["at"] + 1, F.length(text))))
+    clean = _bound(_fold(F.col(name), "struct<after:int,start:int,kind:string>", cover), rewrite)
     found = _with_spans(docs, name, rules, id_col, text_col)
     return found.withColumn(text_col, F.when(F.size(name) > 0, clean).otherwise(text)).select(docs.columns)

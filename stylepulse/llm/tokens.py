@@ -40,14 +40,16 @@ def default_vocabulary() -> str:
 class TextEncoder:
     """Encodes texts to arrays of unsigned 32-bit ids.
 
-    The strings of special tokens are ordinary text here: a document cannot
-    smuggle in a control id.  A missing or empty text has no ids.
+    A text that holds the string of a special token gets that token's id.  With
+    ``plain_marks`` such strings are ordinary text, so that no document can smuggle
+    in a control id.  A missing or empty text has no ids.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, plain_marks: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_marks
+        self._marks = [] if plain_marks else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, i in self._tokenizer.get_vocab().items():
             self._starts_word[i] = token[0] in "ĠĊ"  # how the vocabulary writes a blank and a line break
@@ -66,10 +68,11 @@ class TextEncoder:
         size = 0
         for text in texts:
             text = text or ""
-            if batch and size + len(text) > BATCH_CHARS:
+            whole = len(text) > BATCH_CHARS or any(mark in text for mark in self._marks)
+            if batch and (whole or size + len(text) > BATCH_CHARS):
                 yield from self._encode_together(batch)
                 batch, size = [], 0
-            if len(text) > BATCH_CHARS:
+            if whole:
                 yield self._from_library([text])[0]
             else:
                 batch.append(text)
@@ -142,6 +145,6 @@ class TextEncoder:
 
 
 @cache
-def text_encoder(vocabulary: str) -> TextEncoder:
+def text_encoder(vocabulary: str, plain_marks: bool = False) -> TextEncoder:
     """One encoder for each vocabulary and worker process."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, plain_marks)

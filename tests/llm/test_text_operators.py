@@ -129,6 +129,15 @@ def test_no_part_of_a_private_key_is_left(spark):
     assert [clean[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_a_long_list_of_hashes_is_redacted(spark):
+    # Made-up checksums; the text has about ten million letters.
+    rng = np.random.default_rng(9)
+    lines = [f"{rng.bytes(32).hex()}  file-{i}.é" for i in range(30_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), 5)], "doc_id long, text string, _id int")
+    (row,) = redact_secrets(docs).collect()
+    assert row["text"] == "\n".join(f"[hex]  file-{i}.é" for i in range(30_000)) and row["_id"] == 5
+
+
 def test_licences_come_from_the_text_or_the_nearest_folder(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
@@ -203,8 +212,8 @@ def test_short_items_are_found_as_whole_words(spark):
     tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     assert {tuple(r) for r in find_test_items(docs, tests).collect()} == {(0, 0, 0), (2, 1, 0), (4, 2, 0), (6, 3, 0)}
     assert {r["doc_id"] for r in drop_leaks(docs, tests).collect()} == {1, 3, 5, 7, 8}
-    common = spark.createDataFrame([(i, "a cat" if i else "who is Ada") for i in range(20)], "doc_id long, text string")
-    assert {r["doc_id"] for r in drop_leaks(common, tests).collect()} == set(range(1, 20))
+    common = spark.createDataFrame([(i, "a cat" if i else "a dog", i) for i in range(20)], "doc_id long, text string, _leak int")
+    assert [tuple(r) for r in drop_leaks(common, tests).collect()] == [(0, "a dog", 0)]
 
 
 def _groups(rows) -> set[tuple[int, int, int]]:

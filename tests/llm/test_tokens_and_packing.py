@@ -18,7 +18,6 @@ from stylepulse.llm.tokens import default_vocabulary, text_encoder
 @pytest.fixture(scope="module")
 def library():
     tokenizer = Tokenizer.from_file(default_vocabulary())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
