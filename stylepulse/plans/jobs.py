@@ -8,6 +8,7 @@ or a rerun after a stop at any point, leaves the same tables.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from stylepulse.operators.backtest import trend_table
 from stylepulse.sources import sinks
 from stylepulse.sources.staging import events_with_products, stage_products, stage_receipts
 from stylepulse.sources.tables import RAW_INPUTS, Inputs, missing_inputs, read_input
+from stylepulse.sources.versions import TableChanges
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +46,9 @@ def ingest_raw(spark: SparkSession, raw_dir: str, root: str, fmt: str = "parquet
     missing = missing_inputs(raw_dir, RAW_INPUTS, fmt)
     if missing:
         raise FileNotFoundError(f"missing raw inputs in {raw_dir}: {', '.join(missing)}")
-    frames = {name: read_input(spark, raw_dir, name, fmt) for name in RAW_INPUTS}
-    rows = []
-    for name, df in frames.items():
-        sinks.replace_table(df, root, "raw", name)
-        rows.append((name, sinks.stored_row_count(spark, root, "raw", name)))
+    with TableChanges(spark, root) as changes:
+        stored = {name: changes.replace(read_input(spark, raw_dir, name, fmt), f"raw/{name}") for name in RAW_INPUTS}
+        rows = [(name, df.count()) for name, df in stored.items()]
     return _summary(spark, rows, "table_name string, row_count bigint")
 
 
@@ -65,34 +65,36 @@ class _StoredInputs(Inputs):
         return sinks.read_table(self.spark, self.folder, "raw", name)
 
 
-def build_weekly_marts(spark: SparkSession, raw: Inputs, root: str) -> DataFrame:
-    """Write the brand funnel, collection health, brand performance and style funnel marts.
+def write_weekly_marts(raw: Inputs, keep: Callable[[DataFrame, str, str], DataFrame]) -> dict[str, DataFrame]:
+    """The four weekly marts of the raw tables; ``keep(df, layer, name)`` stores each and returns the stored rows.
 
-    The performance mart is built from the two stored marts it joins.
-    Returns (mart_name, row_count).
+    The click log is scanned and joined once: flags of every (style cell, session)
+    are stored, the style funnel counts them, and the brand funnel regroups them to
+    its coarser cell.  The performance mart is built from the two marts it joins.
     """
     products = stage_products(raw.products)
-    # One pass over the click log: per (style cell, session) step flags, stored once;
-    # the style funnel counts them and the brand funnel regroups them to its coarser cell.
-    flags = funnel.session_flags(events_with_products(raw.web_events, raw.products), funnel.STYLE_FUNNEL_KEYS)
-    sinks.replace_table(flags, root, "work", STYLE_SESSIONS)
-    stored_flags = sinks.read_table(spark, root, "work", STYLE_SESSIONS)
-    brand_flags = funnel.coarsen_session_flags(stored_flags, funnel.BRAND_FUNNEL_KEYS)
-    brand_funnel = funnel.count_flagged_sessions(brand_flags, funnel.BRAND_FUNNEL_KEYS)
-    sinks.replace_table(brand_funnel, root, "mart", "brand_weekly_funnel", sort_by=BY_WEEK)
+    flags = keep(funnel.session_flags(events_with_products(raw.web_events, raw.products), funnel.STYLE_FUNNEL_KEYS), "work", STYLE_SESSIONS)
+    brand_flags = funnel.coarsen_session_flags(flags, funnel.BRAND_FUNNEL_KEYS)
+    marts = {"brand_weekly_funnel": keep(funnel.count_flagged_sessions(brand_flags, funnel.BRAND_FUNNEL_KEYS), "mart", "brand_weekly_funnel")}
     health = sales.collection_health(
         sales.collection_sales(sales.staged_order_lines(raw.shop_orders, raw.order_items), products),
         sales.collection_receipts(stage_receipts(raw.inventory_receipts), products),
     )
-    sinks.replace_table(health, root, "mart", "collection_health", sort_by=BY_WEEK)
-    perf = sales.brand_weekly_performance(
-        sinks.read_table(spark, root, "mart", "brand_weekly_funnel"),
-        sinks.read_table(spark, root, "mart", "collection_health"),
-    )
-    sinks.replace_table(perf, root, "mart", "brand_weekly_performance", sort_by=BY_WEEK)
-    style = funnel.count_flagged_sessions(stored_flags, funnel.STYLE_FUNNEL_KEYS)
-    sinks.replace_table(style, root, "mart", "style_weekly", sort_by=BY_WEEK)
-    rows = [(m, sinks.stored_row_count(spark, root, "mart", m)) for m in MART_NAMES]
+    marts["collection_health"] = keep(health, "mart", "collection_health")
+    performance = sales.brand_weekly_performance(marts["brand_weekly_funnel"], marts["collection_health"])
+    marts["brand_weekly_performance"] = keep(performance, "mart", "brand_weekly_performance")
+    marts["style_weekly"] = keep(funnel.count_flagged_sessions(flags, funnel.STYLE_FUNNEL_KEYS), "mart", "style_weekly")
+    return marts
+
+
+def build_weekly_marts(spark: SparkSession, raw: Inputs, root: str) -> DataFrame:
+    """Write the brand funnel, collection health, brand performance and style funnel marts, all current at once.
+
+    Returns (mart_name, row_count).
+    """
+    with TableChanges(spark, root) as changes:
+        marts = write_weekly_marts(raw, lambda df, layer, name: changes.replace(df, f"{layer}/{name}", sort_by=BY_WEEK if layer == "mart" else None))
+        rows = [(name, marts[name].count()) for name in MART_NAMES]
     return _summary(spark, rows, "mart_name string, row_count bigint")
 
 
@@ -105,11 +107,10 @@ def compute_trend_signals(spark: SparkSession, root: str, cfg: TrendConfig = Tre
     style = sinks.read_table(spark, root, "mart", "style_weekly")
     if style.isEmpty():
         raise RuntimeError("the style_weekly mart is empty; build the weekly marts first")
-    sinks.replace_table(trend_table(style, STYLE_KEY, cfg=cfg), root, "mart", TREND_TABLE, sort_by=BY_WEEK)
-    stored = sinks.read_table(spark, root, "mart", TREND_TABLE)
-    report = reports.snapshot_report(stored, top_k)
-    sinks.replace_table(report, root, "report", SNAPSHOT_REPORT)
-    for row in sinks.read_table(spark, root, "report", SNAPSHOT_REPORT).orderBy("list", "rank").take(2 * top_k):
+    with TableChanges(spark, root) as changes:
+        stored = changes.replace(trend_table(style, STYLE_KEY, cfg=cfg), f"mart/{TREND_TABLE}", sort_by=BY_WEEK)
+        report = changes.replace(reports.snapshot_report(stored, top_k), f"report/{SNAPSHOT_REPORT}")
+    for row in report.orderBy("list", "rank").take(2 * top_k):
         log.info("trend snapshot %s #%s: %s", row["list"], row["rank"], row.asDict())
     return stored
 

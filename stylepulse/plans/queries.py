@@ -133,9 +133,7 @@ def brand_weekly_performance_query(spark: SparkSession, folder: str) -> DataFram
 
 
 def _store_mart(spark: SparkSession, folder: str, name: str, mart: DataFrame) -> DataFrame:
-    root = job_root(spark, folder)
-    sinks.replace_table(mart, root, "mart", name, sort_by=jobs.BY_WEEK)
-    return sinks.read_table(spark, root, "mart", name)
+    return sinks.replace_table(mart, job_root(spark, folder), "mart", name, sort_by=jobs.BY_WEEK)
 
 
 def store_brand_weekly_funnel(spark: SparkSession, folder: str) -> DataFrame:

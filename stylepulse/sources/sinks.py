@@ -1,11 +1,11 @@
 """Stored tables and extracts.
 
 A job's tables live under one root folder in layers, ``raw``, ``mart``,
-``report`` and ``work`` (intermediate tables shared by several marts), each
-table a Parquet folder.  Every write fully replaces the
-table, so a rerun after a failure leaves the same tables and never appends.
-Later stages read the stored tables back, which also cuts the lineage between
-stages.  Extracts are headed CSV folders for BI tools.
+``report``, ``dashboard`` and ``work`` (intermediate tables shared by several
+marts).  Every write fully replaces the table, so a rerun after a failure leaves
+the same tables and never appends, and results read before it stay valid (see
+``stylepulse.sources.versions``).  Later stages read the stored tables back, which
+also cuts the lineage between stages.  Extracts are headed CSV folders for BI tools.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LAYERS = ("raw", "mart", "report", "work")
+from stylepulse.sources.versions import TableChanges, latest_version, read_parts
+
+LAYERS = ("raw", "mart", "report", "dashboard", "work")
 
 # CSV options for extracts: quotes doubled inside quoted fields, text kept
 # exactly (no trimming), NULL as an empty field, empty text as "".
@@ -31,11 +33,11 @@ CSV_OPTIONS = {
 }
 
 
-def table_path(root: str, layer: str, name: str) -> str:
-    """Folder of a stored table."""
+def table_name(layer: str, name: str) -> str:
+    """Full name of a stored table."""
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-    return f"{root.rstrip('/')}/{layer}/{name}"
+    return f"{layer}/{name}"
 
 
 def replace_table(
@@ -45,25 +47,29 @@ def replace_table(
     name: str,
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
-) -> str:
-    """Write ``df`` as the table ``layer/name`` under ``root``, fully replacing an earlier copy.
+) -> DataFrame:
+    """Write ``df`` as the table ``layer/name`` under ``root``, in place of an earlier one; returns the stored rows.
 
     ``sort_by`` sorts each task's rows before writing (no shuffle), so Parquet
     row-group statistics on those columns are tight and filters on them skip
     whole row groups when the table is read.
     """
-    path = table_path(root, layer, name)
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    with TableChanges(df.sparkSession, root) as changes:
+        return changes.replace(df, table_name(layer, name), partition_by, sort_by)
+
+
+def missing_tables(spark: SparkSession, root: str, layer: str, names: tuple[str, ...]) -> list[str]:
+    """Those of the named tables that have not been stored."""
+    _, tables = latest_version(spark, root.rstrip("/"))
+    return [n for n in names if table_name(layer, n) not in tables]
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan a stored table; filters and projections on it reach the Parquet scan."""
-    return spark.read.parquet(table_path(root, layer, name))
+    """Scan a stored table as it is now; filters and projections on it reach the Parquet scan."""
+    _, tables = latest_version(spark, root.rstrip("/"))
+    if table_name(layer, name) not in tables:
+        raise FileNotFoundError(f"no table {layer}/{name} is stored under {root}")
+    return read_parts(spark, root.rstrip("/"), tables[table_name(layer, name)])
 
 
 def stored_row_count(spark: SparkSession, root: str, layer: str, name: str) -> int:
