@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stylepulse.config import STYLE_KEY, TREND_METRICS, TrendConfig
-from stylepulse.operators import backtest, funnel, inventory, prep, reports, sales, trend
-from stylepulse.plans import jobs
+from stylepulse.operators import backtest, funnel, inventory, prep, reports, sales, sessions, trend
+from stylepulse.plans import dashboards, jobs
 from stylepulse.session import job_root
 from stylepulse.sources import sinks
 from stylepulse.sources import staging as stg
@@ -367,6 +367,21 @@ def stock_cover_weekly_query(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_cover(weekly)
 
 
+# --- sessions ------------------------------------------------------------------
+
+
+def link_orders_to_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The click session that each order came from, with the order's revenue."""
+    i = Inputs(spark, folder)
+    return sessions.link_orders_to_sessions(i.shop_orders, i.order_items, i.web_events)
+
+
+def products_viewed_together_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products most typically viewed in the same sessions as each product."""
+    i = Inputs(spark, folder)
+    return sessions.products_viewed_together(i.web_events, i.products)
+
+
 # --- backtest input preparation -----------------------------------------------
 
 
@@ -466,6 +481,14 @@ def run_end_to_end_query(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_end_to_end(spark, folder, root, f"{root}/extracts")
 
 
+def publish_dashboard_tables_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the marts and the trend table, then write every dashboard panel from them."""
+    root = job_root(spark, folder)
+    jobs.build_weekly_marts(spark, Inputs(spark, folder), root)
+    jobs.compute_trend_signals(spark, root, TrendConfig())
+    return dashboards.publish_dashboard_tables(spark, root)
+
+
 # --- streaming ---------------------------------------------------------------
 
 STYLE_CELL_SCHEMA = (
