@@ -45,7 +45,7 @@ def drop_incomplete_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(keys))
 
 
-def _slope(pos: Column, lags: Sequence[Column], slope_weeks: int) -> Column:
+def rolling_slope(pos: Column, lags: Sequence[Column], slope_weeks: int) -> Column:
     """Least-squares slope of the last ``min(S, i+1)`` values against position.
 
     ``lags[k]`` is the value ``k`` rows back (``lags[0]`` the current one).
@@ -90,7 +90,7 @@ def score_long(long: DataFrame, keys: Sequence[str], week: str = "week_start", c
         *[F.lag(_Y, k).over(w).alias(f"_lag{k}") for k in range(1, cfg.slope_weeks)],
     )
     lags = [F.col(f"_lag{k}") for k in range(cfg.slope_weeks)]
-    scored = windowed.withColumn("_slope", _slope(F.col(_POS), lags, cfg.slope_weeks))
+    scored = windowed.withColumn("_slope", rolling_slope(F.col(_POS), lags, cfg.slope_weeks))
     std = F.col("baseline_std")
     momentum = guarded_zscore(F.col("recent_mean") - F.col("baseline_mean"), std, cfg.flat_std)
     accel = guarded_zscore(F.col("_slope"), std, cfg.flat_std)

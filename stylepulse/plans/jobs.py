@@ -11,9 +11,10 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stylepulse.config import STYLE_KEY, TrendConfig
-from stylepulse.operators import funnel, reports, sales
+from stylepulse.operators import funnel, reconcile, reports, sales
 from stylepulse.operators.backtest import trend_table
 from stylepulse.sources import sinks
 from stylepulse.sources.staging import events_with_products, stage_products, stage_receipts
@@ -98,6 +99,28 @@ def build_weekly_marts(spark: SparkSession, raw: Inputs, root: str) -> DataFrame
     return _summary(spark, rows, "mart_name string, row_count bigint")
 
 
+def reconcile_raw(spark: SparkSession, raw: Inputs, health: DataFrame, root: str) -> DataFrame:
+    """Store the raw rows that no mart counts, with the reason, as ``report/left_out_<table>``.
+
+    ``health`` is the collection health mart.  Returns ``table_name``, ``outcome``,
+    ``row_count`` and ``share`` (of the table's rows) for every outcome that occurs.
+    """
+    outcomes = {
+        "web_events": reconcile.event_outcomes(raw.web_events, raw.products),
+        "order_items": reconcile.line_outcomes(raw.order_items, raw.shop_orders, raw.products),
+        "shop_orders": reconcile.order_outcomes(raw.shop_orders, raw.order_items, raw.products),
+        "inventory_receipts": reconcile.receipt_outcomes(raw.inventory_receipts, raw.products, health),
+    }
+    rows = []
+    with TableChanges(spark, root) as changes:
+        for name, df in outcomes.items():
+            changes.replace(df.filter(F.col("outcome") != reconcile.IN_MARTS), f"report/left_out_{name}")
+            counts = df.groupBy("outcome").count().collect()  # at most four outcomes
+            total = sum(r["count"] for r in counts)
+            rows += [(name, r["outcome"], r["count"], r["count"] / total) for r in counts]
+    return _summary(spark, rows, "table_name string, outcome string, row_count bigint, share double")
+
+
 def compute_trend_signals(spark: SparkSession, root: str, cfg: TrendConfig = TrendConfig(), top_k: int = 12) -> DataFrame:
     """Score the stored style mart, store the trend table and the latest week's top-k report.
 

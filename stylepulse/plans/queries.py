@@ -13,9 +13,10 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stylepulse.config import STYLE_KEY, TREND_METRICS, TrendConfig
-from stylepulse.operators import backtest, funnel, inventory, prep, reports, sales, sessions, trend
+from stylepulse.operators import backtest, forecast, funnel, inventory, prep, reconcile, reports, returns, sales, sessions, sweep, trend
 from stylepulse.plans import dashboards, jobs
 from stylepulse.session import job_root
 from stylepulse.sources import sinks
@@ -32,6 +33,9 @@ SLICE_GENDERS = ("W", "U")
 SLICE_START, SLICE_END = dt.date(2026, 4, 6), dt.date(2026, 6, 29)
 # Date range of the product-week spine.
 SPINE_START, SPINE_END = dt.date(2026, 2, 2), dt.date(2026, 9, 6)
+# First week that units are forecast for, and the series; first day whose order lines get a return risk.
+FORECAST_START, FORECAST_KEY = dt.date(2026, 8, 10), ("brand", "category")
+RETURN_RISK_START = dt.date(2026, 7, 6)
 # Grains of the brand-level and region-category trend tables.
 BRAND_KEY = ("brand",)
 REGION_CATEGORY_KEY = ("region", "category")
@@ -367,6 +371,27 @@ def stock_cover_weekly_query(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_cover(weekly)
 
 
+def sweep_detector_settings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and lead times of the trend detector for 27 settings."""
+    return sweep.sweep_detector(style_weekly_query(spark, folder), STYLE_KEY)
+
+
+# --- outlooks ------------------------------------------------------------------
+
+
+def forecast_weekly_units_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per brand and category four weeks ahead, beside what was then sold."""
+    sold = collection_sales_query(spark, folder).dropna(subset=list(FORECAST_KEY))
+    units = sold.groupBy(*FORECAST_KEY, "week_start").agg(F.sum("units_sold").alias("units_sold"))
+    return forecast.compare_with_sales(forecast.forecast_units(units, FORECAST_KEY, FORECAST_START), units, FORECAST_KEY)
+
+
+def score_return_risk_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each newer order line comes back, learnt from older ones."""
+    i = Inputs(spark, folder)
+    return returns.score_return_risk(returns.lines_with_features(i.shop_orders, i.order_items, i.products), RETURN_RISK_START)
+
+
 # --- sessions ------------------------------------------------------------------
 
 
@@ -481,6 +506,12 @@ def run_end_to_end_query(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_end_to_end(spark, folder, root, f"{root}/extracts")
 
 
+def reconcile_raw_to_marts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every raw row by what becomes of it, and store those that the marts leave out."""
+    i = Inputs(spark, folder)
+    return jobs.reconcile_raw(spark, i, collection_health_query(spark, folder), job_root(spark, folder))
+
+
 def publish_dashboard_tables_query(spark: SparkSession, folder: str) -> DataFrame:
     """Store the marts and the trend table, then write every dashboard panel from them."""
     root = job_root(spark, folder)
