@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stylepulse.llm.hashing import SliceHasher
-from stylepulse.llm.tables import stored
+from stylepulse.llm.tables import join_spread, stored
 
 #: Words in the shortest repeat.
 WINDOW = 35
@@ -119,12 +119,12 @@ def _with_repeats(docs: DataFrame, id_col: str, text_col: str, window: int) -> D
     """``id``, ``copy`` and ``text`` of every row, with ``repeats``: (first, n) of runs of repeated windows, in any order."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.hash(text_col).alias("copy"))
     seeds = _seeds(texts, "id", window)
-    twice = seeds.groupBy("seed").count().filter("count > 1").select("seed")
-    shared = stored(seeds.join(twice, "seed", "left_semi").drop("seed"), "shared-seeds")
+    twice = stored(seeds.groupBy("seed").count().filter("count > 1"), "seed-counts")
+    shared = stored(join_spread(seeds, twice, "seed", "count", "left_semi").drop("seed"), "shared-seeds")
     # One place of each reach looks its windows up, for the places where only a part of it occurs.
     place = F.xxhash64("id", "copy", "first")
-    reaches = shared.groupBy("reach").agg(F.count("*").alias("times"), F.min(place).alias("speaker"))
-    judged = shared.join(reaches, "reach").select(
+    reaches = stored(shared.groupBy("reach").agg(F.count("*").alias("times"), F.min(place).alias("speaker")), "reaches")
+    judged = join_spread(shared, reaches, "reach", "times").select(
         "id", "copy", F.struct("first", "n", (F.col("times") > 1).alias("repeated"), (F.col("speaker") == place).alias("look_up")).alias("seed")
     )
     by_text = judged.groupBy("id", "copy").agg(F.collect_set("seed").alias("seeds"))
