@@ -274,8 +274,8 @@ def top_fatiguing_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Both top-12 lists as printable text."""
-    return reports.snapshot_report(brand_trend_index_query(spark, folder))
+    """Both top-12 lists as printable text, from the trend table, which is stored first and then read for each list."""
+    return reports.snapshot_report(store_brand_trend_index(spark, folder))
 
 
 def emerging_radar_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,14 +324,16 @@ def returns_watchlist_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slice_mart_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Performance rows for chosen regions, genders and weeks."""
-    return reports.slice_mart(
-        brand_weekly_performance_query(spark, folder),
-        regions=SLICE_REGIONS,
-        genders=SLICE_GENDERS,
-        start=SLICE_START,
-        end=SLICE_END,
-    )
+    """Performance rows for chosen regions, genders and weeks; only raw rows of those weeks are read."""
+    i = Inputs(spark, folder)
+    after = SLICE_END + dt.timedelta(days=7)
+    events = i.web_events.filter(F.col("date").between(SLICE_START, after - dt.timedelta(days=1)))
+    in_weeks = [F.col("order_ts") >= F.lit(SLICE_START).cast("timestamp_ntz"), F.col("order_ts") < F.lit(after).cast("timestamp_ntz")]
+    orders = i.shop_orders.filter(in_weeks[0] & in_weeks[1])
+    receipts = i.inventory_receipts.filter(F.col("week_start").between(SLICE_START, SLICE_END))
+    health = sales.collection_health_from_raw(orders, i.order_items, receipts, i.products)
+    performance = sales.brand_weekly_performance(funnel.brand_weekly_funnel(events, i.products), health)
+    return reports.slice_mart(performance, regions=SLICE_REGIONS, genders=SLICE_GENDERS, start=SLICE_START, end=SLICE_END)
 
 
 def weighted_atc_rate_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,20 @@ def test_sales_stream_matches_batch_when_lines_arrive_before_headers(spark, data
     assert diff(_rows(got.select(*want.columns)), _rows(want)) == ""
 
 
+def test_sales_stream_in_many_batches_and_a_batch_that_runs_again(spark, data_dir, scratch):
+    src = Inputs(spark, os.path.join(data_dir, "odd") if os.path.isdir(os.path.join(data_dir, "odd")) else f"{data_dir}/sf0.001")
+    items, orders = src.order_items, src.shop_orders
+    arrivals = f"{scratch}/arrivals"
+    for n in range(4):
+        new = ssales._one_stream(orders.filter(F.pmod(F.hash("order_id"), F.lit(4)) == n), items.filter(F.pmod(F.hash("product_id"), F.lit(4)) == 3 - n))
+        for _ in range(1 + n % 2):  # every other batch runs twice
+            partials = ssales.partial_sales(ssales.join_arrivals(new, n, arrivals), src.products)
+            partials.write.mode("overwrite").parquet(f"{scratch}/changes/batch_id={n}")
+    got = ssales.current_collection_sales(spark, f"{scratch}/changes")
+    want = sales.collection_sales(sales.staged_order_lines(orders, items), stage_products(src.products))
+    assert diff(_rows(got.select(*want.columns)), _rows(want)) == ""
+
+
 def test_funnel_stream_counts_events_that_are_months_late(spark, data_dir, scratch):
     src = Inputs(spark, f"{data_dir}/sf0.001")
     arrivals = f"{scratch}/arrivals"
