@@ -21,27 +21,27 @@ from stylepulse.session import shared_work_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the web policy rejects."""
+    """Drops documents that the web policy rejects; missing and empty texts are too short and go."""
     return keep_good(docs, "web-1")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates; texts without words have none, so all of them stay."""
     return keep_one_of_each(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
+    """Drops documents that hold an item of the benchmark; missing and empty texts stay."""
     return drop_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replaces secrets in the texts by their kind."""
+    """Replaces secrets in the texts by their kind; missing and empty texts stay as they are."""
     return redact_secrets(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents into sequences; ``ids`` holds each piece's tokens."""
+    """Packs the documents into sequences; ``ids`` holds each piece's tokens, for a missing or empty text its end id alone."""
     return pack_documents(docs, default_vocabulary())
 
 
