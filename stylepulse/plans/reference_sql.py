@@ -514,3 +514,35 @@ def _stock_cover() -> str:
 
 
 QUERIES["stock_cover_weekly"] = _stock_cover()
+
+QUERIES["link_orders_to_sessions"] = """
+WITH headers AS (SELECT DISTINCT order_id, order_ts, user_id FROM shop_orders),
+revenue AS (SELECT order_id, SUM(quantity * unit_price) AS revenue_gross FROM order_items GROUP BY order_id),
+clicks AS (
+    SELECT o.order_id, w.session_id, w.ts AS purchase_ts
+    FROM headers o JOIN web_events w ON w.user_id = o.user_id AND w.ts BETWEEN o.order_ts - INTERVAL 5 MINUTE AND o.order_ts
+    WHERE w.event_type = 'purchase' AND w.session_id IS NOT NULL
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY o.order_id ORDER BY w.ts DESC, w.session_id) = 1
+)
+SELECT order_id, user_id, session_id, purchase_ts, revenue_gross
+FROM headers LEFT JOIN clicks USING (order_id) LEFT JOIN revenue USING (order_id)
+"""
+
+QUERIES["products_viewed_together"] = """
+WITH views AS (
+    SELECT DISTINCT session_id, product_id FROM web_events
+    WHERE event_type = 'page_view' AND session_id IS NOT NULL AND product_id IN (SELECT product_id FROM products)
+),
+sessions AS (SELECT product_id, COUNT(*) AS n FROM views GROUP BY product_id),
+shared AS (
+    SELECT a.product_id AS a, b.product_id AS b, COUNT(*) AS shared_sessions
+    FROM views a JOIN views b ON a.session_id = b.session_id AND a.product_id <> b.product_id GROUP BY 1, 2
+),
+alike AS (
+    SELECT a, b, shared_sessions, shared_sessions / (x.n + y.n - shared_sessions) AS similarity
+    FROM shared JOIN sessions x ON x.product_id = a JOIN sessions y ON y.product_id = b
+)
+SELECT a AS product_id, ROW_NUMBER() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS "rank",
+    b AS other_product_id, shared_sessions, similarity
+FROM alike QUALIFY "rank" <= 10
+"""
