@@ -2,14 +2,16 @@
 
 Documents with equal sets are one set from the start.  Each set is indexed under
 its rarest shingles only: two sets that are similar enough must share one of
-them.  Within the list of a shingle, a pair is skipped when the sizes and the
-positions of the shingle in both sets leave too little room for the overlap.
+them.  The list of a shingle is cut into blocks by the sizes of the sets and the
+positions that the shingle has in them.  Blocks that leave too little room for
+the overlap never meet, because they have no join key in common.
 
 Similar sets come in families, in which comparing all pairs would cost the square
 of the family.  So every list has a leader, and each set is first compared with
-one leader only, then with one other.  Sets that are linked over their leaders
-form a component, and only sets in different components are compared further.
-No link between two components is missed.
+one leader only, then with one other.  Between families only the leaders are
+compared: a member differs from its leader by a known number of shingles, so the
+leaders' overlap bounds that of all members.  Most answers follow from it, and
+only pairs that it leaves open are compared themselves.  No link is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ COUNTERS = 1 << 20
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BLOCKS = 64
+#: Classes of sizes between a set and the largest that it can be linked with.
+_CLASSES = 4
+_STEP = (100 / PERCENT) ** (1 / _CLASSES)
+#: Lists are hot when their counter is so many times the mean, and more than the least number.
+_HOT_TIMES, _HOT_LEAST, _HOT_PARTS = 8, 10_000, 200
 
 
 class Shingler:
@@ -115,7 +122,8 @@ def _add_counts(blocks: DataFrame) -> np.ndarray:
 
 
 def _index(docs: DataFrame, text_col: str, counts: np.ndarray) -> DataFrame:
-    """The rarest shingles of each set: ``shingle``, ``set_id``, ``size`` and ``position``, from 0 for the rarest."""
+    """The rarest shingles of each set: ``shingle``, ``set_id``, ``size``, ``position``, from 0 for the rarest, and ``hot`` for those of very common counters."""
+    limit = max(_HOT_LEAST, _HOT_TIMES * int(counts.sum()) // COUNTERS)
     sent = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**31 - 1).astype(np.int32))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,8 +138,9 @@ def _index(docs: DataFrame, text_col: str, counts: np.ndarray) -> DataFrame:
                     seen.add(key)
                     n = len(found)
                     kept = n - (PERCENT * n + 99) // 100 + 1
-                    order = np.lexsort((found, counts[(found % np.uint64(COUNTERS)).astype(np.int64)]))[:kept]
-                    parts.append((found[order].view(np.int64), key, n))
+                    common = counts[(found % np.uint64(COUNTERS)).astype(np.int64)]
+                    order = np.lexsort((found, common))[:kept]
+                    parts.append((found[order].view(np.int64), key, n, common[order] > limit))
                 if parts:
                     sizes = [len(p[0]) for p in parts]
                     yield pd.DataFrame(
@@ -140,40 +149,49 @@ def _index(docs: DataFrame, text_col: str, counts: np.ndarray) -> DataFrame:
                             "set_id": np.repeat([p[1] for p in parts], sizes),
                             "size": np.repeat([p[2] for p in parts], sizes),
                             "position": np.concatenate([np.arange(k) for k in sizes]),
+                            "hot": np.concatenate([p[3] for p in parts]),
                         }
                     )
 
-    return docs.select(text_col).mapInPandas(run, "shingle long, set_id long, size int, position int")
+    return docs.select(text_col).mapInPandas(run, "shingle long, set_id long, size int, position int, hot boolean")
+
+
+def _enough(common: Column, sizes: Column) -> Column:
+    """Whether two sets with so much in common are linked, given the sum of their sizes."""
+    return (100 + PERCENT) * common >= PERCENT * sizes
 
 
 def _may_link(a: str, b: str) -> Column:
     """Whether two members of a list can still overlap enough, if its shingle is the first that they share."""
     room = F.least(F.col(f"{a}.size") - F.col(f"{a}.position"), F.col(f"{b}.size") - F.col(f"{b}.position"))
-    return (100 + PERCENT) * room >= PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+    return _enough(room, F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with the sizes of both sets and what they have in ``common``."""
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in batches:
-            verdicts = []
-            for a, b in zip(left, right, strict=True):
-                x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                verdicts.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-            yield pd.Series(verdicts, dtype=bool)
+            found = [np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True) for a, b in zip(left, right, strict=True)]
+            yield pd.Series([len(common) for common in found], dtype=np.int64)
+
+    size = (F.octet_length("shingles") / 8).cast("long")
+    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"), size.alias("size_a"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"), size.alias("size_b"))
+    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.pandas_udf(run, "long")("left", "right"))
+    return both.select("a", "b", "size_a", "size_b", "common")
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").filter(F.pandas_udf(run, "boolean")("left", "right")).select("a", "b")
+
+def _linked() -> Column:
+    return _enough(F.col("common"), F.col("size_a") + F.col("size_b"))
 
 
 def _shared_lists(index: DataFrame) -> DataFrame:
-    """The members of lists that hold more than one set."""
-    whole = Window.partitionBy("shingle")
-    ends = index.withColumns({"_lo": F.min("set_id").over(whole), "_hi": F.max("set_id").over(whole)})
-    shared = ends.filter("_lo < _hi").drop("_lo", "_hi").distinct()
+    """The members of lists that hold more than one set; hot lists are taken to, and are spread over many tasks."""
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64("set_id"), F.lit(_HOT_PARTS))).otherwise(0)
+    whole = Window.partitionBy("shingle", "part")
+    ends = index.withColumn("part", part).withColumns({"_lo": F.min("set_id").over(whole), "_hi": F.max("set_id").over(whole)})
+    shared = ends.filter("hot or _lo < _hi").select("shingle", "set_id", "size", "position").distinct()
     return stored(shared.withColumn("lists", F.count("*").over(Window.partitionBy("set_id"))), "shingle-lists")
 
 
@@ -195,56 +213,107 @@ def _sets_of(docs: DataFrame, ids: DataFrame, lists: DataFrame, id_col: str, tex
     return stored(texts.mapInPandas(run, "set_id long, shingles binary"), "shingle-sets")
 
 
-def _open_lists(lists: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """The lists whose members are not all known to be together; ``component`` is a set's label, or itself."""
+def _with_component(lists: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``component`` is a set's label, or the set itself."""
     if labels is None:
         return lists.withColumn("component", F.col("set_id"))
     known = lists.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-    whole = Window.partitionBy("shingle")
-    members = known.withColumn("component", F.coalesce("component", "set_id"))
-    ends = members.withColumns({"_lo": F.min("component").over(whole), "_hi": F.max("component").over(whole)})
-    return ends.filter("_lo < _hi").drop("_lo", "_hi")
+    return known.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _leader_links(members: DataFrame, rank: Column, sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) of sets with one leader each: of the first members of all its lists by ``rank``, the very first."""
-    leader = F.min(F.struct(rank.alias("rank"), "set_id", "size", "position", "component")).over(Window.partitionBy("shingle"))
-    pairs = _worth_comparing(members.select(F.struct("set_id", "size", "position", "component").alias("x"), leader.alias("y")))
-    met = pairs.groupBy(F.col("x.set_id").alias("a")).agg(F.min("y").alias("y")).select("a", F.col("y.set_id").alias("b"))
-    return stored(_verify(stored(met, "set-pairs"), sets), "set-links")
+def _leader_links(lists: DataFrame, labels: DataFrame | None, rank: Column, sets: DataFrame) -> DataFrame:
+    """Links of sets (``a``) with one leader each (``b``): of the first members of all its lists by ``rank``, the very first."""
+    members = _with_component(lists, labels)
+    first = F.min(F.struct(rank.alias("rank"), "set_id", "size", "position", "component")).alias("y")
+    leaders = members.groupBy("shingle").agg(first, F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+    pairs = members.join(leaders.select("shingle", "y"), "shingle").select(F.struct("set_id", "size", "position", "component").alias("x"), "y")
+    met = pairs.filter((F.col("x.component") != F.col("y.component")) & _may_link("x", "y")).groupBy(F.col("x.set_id").alias("a")).agg(F.min("y").alias("y"))
+    return stored(_overlaps(stored(met.select("a", F.col("y.set_id").alias("b")), "set-pairs"), sets).filter(_linked()), "set-links")
 
 
-def _worth_comparing(pairs: DataFrame) -> DataFrame:
-    return pairs.filter(F.col("x.component") != F.col("y.component")).filter(_may_link("x", "y"))
+def _blocks(members: DataFrame, larger: bool) -> DataFrame:
+    """Members under the blocks in which they can meet a partner: ``small`` and ``large`` are the classes of both sizes.
+
+    A member is in the block of two classes only if the position of the shingle
+    leaves room for the overlap with the smallest set of the other class.
+    """
+    own = F.floor(F.log(F.col("size").cast("double")) / float(np.log(_STEP)) + 1e-9)
+    steps = F.sequence(F.lit(0), F.lit(_CLASSES + 1))
+    placed = members.withColumn("own", own).withColumn("other", F.explode(F.transform(steps, lambda d: F.col("own") - d if larger else F.col("own") + d)))
+    # A little below the true bound, so that rounding loses nothing.
+    least = F.pow(F.lit(_STEP), F.col("other")) * (1 - 1e-7)
+    least = F.greatest(least, F.col("size") * (PERCENT / 100 - 1e-7) if larger else F.col("size").cast("double"))
+    small, large = ("other", "own") if larger else ("own", "other")
+    fits = placed.filter(_enough(F.col("size") - F.col("position"), F.col("size") + least))
+    return fits.withColumnsRenamed({small: "small", large: "large"})
+
+
+def _meet(members: DataFrame, row: Column, *by: str) -> DataFrame:
+    """Pairs (``x``, ``y``) of rows from blocks with a common key; with ``by``, one row for each of its values in a block."""
+
+    def side(larger: bool, name: str) -> DataFrame:
+        blocks, key = _blocks(members, larger), ["shingle", "small", "large"]
+        return blocks.groupBy(*key, *by).agg(row.alias(name)) if by else blocks.select(*key, row.alias(name))
+
+    return side(False, "x").join(side(True, "y"), ["shingle", "small", "large"]).filter("x.component != y.component").drop("shingle", "small", "large")
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """For each set with a leader: ``leader``, and how many shingles it has more (``gain``) and lacks (``loss``)."""
+    nearest = F.max_by(F.struct("b", "size_a", "size_b", "common"), F.struct("common", "b")).alias("link")
+    near = links.groupBy(F.col("a").alias("set_id")).agg(nearest)
+    return near.select("set_id", F.col("link.b").alias("leader"), F.expr("link.size_a - link.common").alias("gain"), F.expr("link.size_b - link.common").alias("loss"))
+
+
+def _family_links(lists: DataFrame, components: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between sets of different components, derived from the overlaps of their leaders."""
+    known = _with_component(lists.drop("lists"), components)
+    is_open = known.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("shingle")
+    own = {"leader": F.coalesce("leader", "set_id"), "gain": F.coalesce("gain", F.lit(0)), "loss": F.coalesce("loss", F.lit(0))}
+    members = stored(known.join(is_open, "shingle").join(families, "set_id", "left").withColumns(own), "open-lists")
+
+    # For a family, the smallest size and the most room of its members in the block.
+    family = F.struct(F.first("leader").alias("leader"), F.first("component").alias("component"), F.min("size").alias("size"), F.max(F.expr("size - position")).alias("room"))
+    met = _meet(members, family, "leader").filter(_enough(F.least("x.room", "y.room"), F.col("x.size") + F.col("y.size")))
+    pairs = met.select(F.least("x.leader", "y.leader").alias("a"), F.greatest("x.leader", "y.leader").alias("b")).distinct()
+    answers = stored(_overlaps(stored(pairs, "leader-pairs"), sets), "leader-overlaps")
+
+    widest = members.groupBy("leader").agg(F.max("gain").alias("gain"), F.min("size").alias("size"))
+    x, y = (widest.select(F.col("leader").alias(side), F.struct("gain", "size").alias(name)) for side, name in (("a", "x"), ("b", "y")))
+    undecided = answers.filter(~_linked()).join(x, "a").join(y, "b")
+    undecided = undecided.filter(_enough(F.expr("common + x.gain + y.gain"), F.col("x.size") + F.col("y.size")))
+    undecided = stored(undecided.select("a", "b", "common"), "open-leader-pairs")
+    links = answers.filter(_linked()).select("a", "b")
+    if undecided.isEmpty():
+        return links
+
+    concerned = undecided.select(F.explode(F.array("a", "b")).alias("leader")).distinct()
+    met = _meet(members.join(concerned, "leader", "left_semi"), F.struct("set_id", "leader", "component", "size", "position", "gain", "loss"))
+    met = met.filter(_may_link("x", "y")).withColumns({"a": F.least("x.leader", "y.leader"), "b": F.greatest("x.leader", "y.leader")}).join(undecided, ["a", "b"])
+    sizes = F.col("x.size") + F.col("y.size")
+    near = met.filter(_enough(F.expr("common + x.gain + y.gain"), sizes)).withColumn("sure", _enough(F.expr("common - x.loss - y.loss"), sizes))
+    found = near.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), "sure").distinct()
+    found = stored(found, "set-pairs")
+    compared = _overlaps(found.filter("not sure").select("a", "b"), sets).filter(_linked())
+    return links.union(found.filter("sure").select("a", "b")).union(compared.select("a", "b"))
 
 
 def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all sets with a link."""
     # The set in most lists has most in common with the others.
-    central = _leader_links(_open_lists(lists), -F.col("lists"), sets)
+    central = _leader_links(lists, None, -F.col("lists"), sets)
     # A leader may have a leader itself; longer chains only cost the next round some comparisons.
     above = central.select(F.col("a").alias("b"), F.col("b").alias("top"))
     labels = central.join(above, "b", "left").select(F.col("a").alias("node"), F.coalesce("top", "b").alias("component"))
-    others = _leader_links(_open_lists(lists, labels), F.xxhash64("set_id"), sets)
-    components = connected_components(central.union(others))
-
-    pairs = _worth_comparing(_all_pairs(_open_lists(lists, components)))
-    pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-    last = stored(_verify(stored(pairs.distinct(), "set-pairs"), sets), "set-links")
+    others = _leader_links(lists, labels, F.xxhash64("set_id"), sets)
+    links = central.union(others)
+    components = connected_components(links)
+    last = stored(_family_links(lists, components, _families(links), sets), "set-links")
     if last.isEmpty():
         return components
     return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(last))
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """Pairs in one list, by blocks of sizes: a set can only be linked with sets of its own or the next block."""
-    block = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / PERCENT)) + 1e-9)
-    row = F.struct("set_id", "size", "position", "component")
-    x = members.select("shingle", block.alias("block"), row.alias("x"))
-    y = members.select("shingle", F.explode(F.array(block, block - 1)).alias("block"), row.alias("y"))
-    return x.join(y, ["shingle", "block"]).select("x", "y")
-
-
 def _with_first(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """A row for each document: id, ``text_key``, ``n_shingles`` and ``first``, the first row of its component; null without words."""
     counted = stored(_sets_and_sketch(docs, id_col, text_col), "shingle-counts")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import textwrap
 from collections import Counter
@@ -9,10 +10,11 @@ from pathlib import Path
 
 import numpy as np
 from made_up import WORDS, prose
+from pyspark.sql import functions as F
 
 from stylepulse.llm import licences, toxicity
 from stylepulse.llm.decontamination import drop_leaks, fewest_edits, find_test_items
-from stylepulse.llm.jaccard import group_near_duplicates, keep_one_of_each
+from stylepulse.llm.jaccard import Shingler, _meet, group_near_duplicates, keep_one_of_each
 from stylepulse.llm.licences import find_licences
 from stylepulse.llm.quality import ablate_policy, keep_good, measure_text, rule_ledger
 from stylepulse.llm.secrets import BASE_KINDS, find_secrets, redact_secrets, trigram_query
@@ -223,11 +225,10 @@ def _groups(rows) -> set[tuple[int, int, int]]:
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[key] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     group = {key: key for key in sets}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and y and 100 * len(x & y) >= 80 * len(x | y)]
     for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     return {(key, len(x), group[key]) for key, x in sets.items()}
 
 
@@ -247,6 +248,34 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, odd_docs, no_doc
     assert group_near_duplicates(no_docs).count() == 0
 
 
+def test_links_between_families_of_near_copies_are_found(spark):
+    rng, texts = random.Random(7), []
+    for seed in range(8):  # two families each, whose members are near the limit of each other
+        first = prose(500 + seed, 150).split()
+        second = [*first[: 126 + seed], *prose(600 + seed, 24 - seed).split()]
+        for base in (first, second):
+            for _ in range(12):
+                at = rng.randrange(len(base) - 10)
+                texts.append(" ".join([*base[:at], *prose(rng.randrange(10**6), rng.randrange(3)).split(), *base[at + rng.randrange(3) :]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in group_near_duplicates(docs).collect()} == _groups(docs.collect())
+
+
+def test_pages_with_a_common_frame_never_meet(spark):
+    frame, n = prose(700, 850), 300
+    docs = spark.createDataFrame([(i, frame + " " + prose(800 + i, 150)) for i in range(n)], "doc_id long, text string")
+    shingler, rows = Shingler(), []
+    for r in docs.collect():
+        found = shingler.shingles(r["text"])
+        own = np.isin(found, shingler.shingles(frame), invert=True)  # the page's own shingles are the rarest
+        kept = len(found) - (80 * len(found) + 99) // 100 + 1
+        rows += [(int(s), r["doc_id"], len(found), at, r["doc_id"]) for at, s in enumerate(found[np.argsort(~own, kind="stable")][:kept].view(np.int64))]
+    members = spark.createDataFrame(rows, "shingle long, set_id long, size int, position int, component long")
+    assert members.groupBy("shingle").count().filter(f"count = {n}").count() > 0
+    assert _meet(members, F.struct("set_id", "component")).count() == 0
+    assert group_near_duplicates(docs).filter("component_id <> doc_id").count() == 0
+
+
 def test_copies_are_removed_by_text_not_by_id(spark):
     a, b, c, d = (prose(seed, 60) for seed in range(400, 404))
     rows = [(1, a), (5, a), (5, b), (6, c), (6, c), (7, c), (None, c), (None, d), (None, d + " end"), (8, ""), (9, None)]
