@@ -178,6 +178,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     size = (F.octet_length("shingles") / 8).cast("long")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"), size.alias("size_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"), size.alias("size_b"))
+    # Many sets have the same partner, so few whole sets travel on this side.
+    right = right.join(pairs.select("b").distinct(), "b", "left_semi")
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.pandas_udf(run, "long")("left", "right"))
     return both.select("a", "b", "size_a", "size_b", "common")
 
@@ -187,11 +189,16 @@ def _linked() -> Column:
 
 
 def _shared_lists(index: DataFrame) -> DataFrame:
-    """The members of lists that hold more than one set; hot lists are taken to, and are spread over many tasks."""
+    """The members of lists in which two sets can be linked: one of them has room for a set of its own size.
+
+    Hot lists are taken to be such, and are spread over many tasks.
+    """
     part = F.when(F.col("hot"), F.pmod(F.xxhash64("set_id"), F.lit(_HOT_PARTS))).otherwise(0)
     whole = Window.partitionBy("shingle", "part")
-    ends = index.withColumn("part", part).withColumns({"_lo": F.min("set_id").over(whole), "_hi": F.max("set_id").over(whole)})
-    shared = ends.filter("hot or _lo < _hi").select("shingle", "set_id", "size", "position").distinct()
+    ends = index.withColumn("part", part).withColumns(
+        {"_lo": F.min("set_id").over(whole), "_hi": F.max("set_id").over(whole), "_room": F.max(_enough(F.col("size") - F.col("position"), 2 * F.col("size"))).over(whole)}
+    )
+    shared = ends.filter("hot or (_lo < _hi and _room)").select("shingle", "set_id", "size", "position").distinct()
     return stored(shared.withColumn("lists", F.count("*").over(Window.partitionBy("set_id"))), "shingle-lists")
 
 

@@ -263,7 +263,7 @@ def test_links_between_families_of_near_copies_are_found(spark):
 
 def test_pages_with_a_common_frame_never_meet(spark):
     frame, n = prose(700, 850), 300
-    docs = spark.createDataFrame([(i, frame + " " + prose(800 + i, 150)) for i in range(n)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"{frame} page{i} {prose(800 + i, 150)}") for i in range(n)], "doc_id long, text string")
     shingler, rows = Shingler(), []
     for r in docs.collect():
         found = shingler.shingles(r["text"])
