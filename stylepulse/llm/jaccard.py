@@ -38,7 +38,7 @@ COUNTERS = 1 << 20
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BLOCKS = 64
 #: Classes of sizes between a set and the largest that it can be linked with.
-_CLASSES = 4
+_CLASSES = 2
 _STEP = (100 / PERCENT) ** (1 / _CLASSES)
 #: Lists are hot when their counter is so many times the mean, and more than the least number.
 _HOT_TIMES, _HOT_LEAST, _HOT_PARTS = 8, 10_000, 200
