@@ -244,7 +244,10 @@ class NegativeIndex:
         lanes = self._chunks.groupBy("leaf").agg((F.sum(F.length("ids")) / (8 * LANE_ROWS) + 1).cast("int").alias("lanes"))
         chunks = self._chunks.join(F.broadcast(lanes), "leaf").withColumn("lane", F.col("lane") % F.col("lanes")).drop("lanes")
         packs = packs.join(F.broadcast(lanes), "leaf").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("lanes")
-        hits = packs.join(chunks, ["leaf", "lane"]).drop("leaf", "lane").mapInArrow(compare, _HIT)
+        # Packed vectors take far less space in files than in memory, so their size there must not decide for a broadcast.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        packs, chunks = (side.repartition(n, "leaf", "lane") for side in (packs, chunks))
+        hits = packs.hint("merge").join(chunks, ["leaf", "lane"]).drop("leaf", "lane").mapInArrow(compare, _HIT)
         order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "other")
         return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
@@ -298,8 +301,8 @@ def mine_hard_negatives(
     windows = positives.groupBy(F.col("anchor").alias("id")).agg(F.array(*by_rank).alias("scores"))
     lows = F.transform("scores", lambda s: F.coalesce(F.ceil(share[0] * s / 100).cast("double"), F.lit(float("inf"))))
     highs = F.transform("scores", lambda s: F.coalesce(F.floor(share[1] * s / 100).cast("double"), F.lit(float("-inf"))))
-    negatives = index.search(chosen.join(windows, "id").select("id", "label", "vector", lows.alias("lows"), highs.alias("highs")), n_negatives, same_label=False)
+    negatives = index.search(chosen.join(windows.hint("merge"), "id").select("id", "label", "vector", lows.alias("lows"), highs.alias("highs")), n_negatives, same_label=False)
     paired = positives.select("anchor", F.col("other").alias("positive_id"), F.col("score").alias("positive_score"), (F.col("rank") - 1).alias("window"))
-    return negatives.join(paired, ["anchor", "window"]).select(
+    return negatives.join(paired.hint("merge"), ["anchor", "window"]).select(
         F.col("anchor").alias("anchor_id"), "positive_id", "rank", F.col("other").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )

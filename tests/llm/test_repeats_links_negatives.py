@@ -131,3 +131,12 @@ def test_hard_negatives_equal_a_comparison_with_all_rows(spark):
             expected |= {(a, int(p), k + 1, int(i), int(scores[p]), int(scores[i])) for k, i in enumerate(fits)}
     assert {tuple(r) for r in got.collect()} == expected and expected
     assert mine_hard_negatives(table.filter("vec_id < 0"), "id % 50 = 0").count() == 0
+
+
+def test_only_the_sizes_of_leaves_are_broadcast(spark):
+    rows = [(i, i % 3, [float(i % 7), 1.0]) for i in range(200)]
+    found = mine_hard_negatives(spark.createDataFrame(rows, "vec_id long, label long, embedding array<double>"), "id % 50 = 0")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in plan
+    assert plan.count("BroadcastHashJoin") == 2
