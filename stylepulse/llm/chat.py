@@ -1,10 +1,9 @@
 """Chat transcripts as training text, with one example for each reply of the assistant.
 
-A conversation is written once, turn by turn.  Every assistant turn is an example
-of its own: its context is all text of the conversation before the reply, and only
-the reply is trained on.  Examples share their context by reference, as a position
-in the transcript, since writing it out for each would take space in the square of
-the conversation's length; ``write_out_examples`` does so for a chosen few.
+A conversation is written turn by turn.  Every assistant turn is an example of its
+own: its context, all text of the conversation before the reply, is written out
+beside it, and only the reply is trained on.  So the examples of a conversation take
+space in the square of its length; stored files compress the repeated text well.
 
 Strings that mark turns are escaped inside texts, so no text can end its own turn.
 """
@@ -22,6 +21,8 @@ from pyspark.sql import functions as F
 from stylepulse.llm.tables import as_text
 
 _MARK = r"/?(?:s>|INST\]|ROLE\])"
+#: Characters of examples that a task holds before it passes them on.
+_HELD_CHARS = 1 << 24
 _TO_ESCAPE = re.compile(rf"([<\[])(\\*)({_MARK})")
 _ESCAPED = re.compile(rf"([<\[])\\(\\*)({_MARK})")
 _TURN = re.compile(r"\[INST\](?P<user>.*)\[/INST\]|<s>(?P<assistant>.*)</s>|\[ROLE\](?P<role>.*)\[/ROLE\](?P<text>.*)</s>", re.S)
@@ -58,36 +59,46 @@ def _in_order(turns: DataFrame, conv_col: str, *order: str) -> DataFrame:
 
 
 def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """The transcript, a row for each turn: ``conv_id``, ``position``, ``start``, ``segment``, ``target_start``, ``target_end``.
+    """The transcript, a row for each turn: ``conv_id``, ``position``, ``start``, ``segment``, ``target_start``, ``target_end``, ``context``.
 
     ``start`` and the target count code points from the start of the
-    conversation.  A row with a target is an example: its context is everything
-    before ``target_start``.  Turns are ordered by turn, then role and text, and
+    conversation.  The rows of assistant turns are the examples: ``context`` is all
+    text before the turn, and ``context`` and ``segment`` together are the text that
+    the target lies in.  Other rows have neither target nor context.  Turns are ordered by turn, then role and text, and
     repeated rows stay.  A missing text is empty; a missing role is an empty name.
-    Turns are streamed, so a conversation of any length needs no more memory.
+    A task holds the text of one conversation at a time.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, position, at = object(), 0, 0
+        names = [conv_col, "position", "start", "segment", "target_start", "target_end", "context"]
+        current, position, context = object(), 0, ""
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=range(len(names)), dtype=object).set_axis(names, axis=1)
+
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for conv, role, text in batch.itertuples(index=False):
                 conv = None if pd.isna(conv) else conv
                 if conv != current:
-                    current, position, at = conv, 0, 0
+                    current, position, context = conv, 0, ""
                 segment, a, b = format_turn(role, text)
-                target = (at + a, at + b) if role == "assistant" else (None, None)
-                rows.append((conv, position, at, segment, *target))
-                position, at = position + 1, at + len(segment)
-            yield pd.DataFrame(rows, columns=list("abcdef"), dtype=object).set_axis([conv_col, "position", "start", "segment", "target_start", "target_end"], axis=1)
-
-    schema = f"{conv_col} string, position long, start long, segment string, target_start long, target_end long"
+                at = len(context)
+                example = (at + a, at + b, context) if role == "assistant" else (None, None, None)
+                rows.append((conv, position, at, segment, *example))
+                position, context, held = position + 1, context + segment, held + len(segment) + len(example[2] or "")
+                if held >= _HELD_CHARS:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
+
+    schema = f"{conv_col} string, position long, start long, segment string, target_start long, target_end long, context string"
     written = _in_order(turns, conv_col, turn_col, role_col, text_col).select(as_text(conv_col), role_col, text_col).mapInPandas(run, schema)
     return written.withColumn(conv_col, F.col(conv_col).cast(dict(turns.dtypes)[conv_col]))
 
 
 def write_out_examples(transcript: DataFrame, examples: DataFrame, conv_col: str = "conv_id") -> DataFrame:
-    """The context and the reply, as text, of chosen examples (rows of the transcript that have a target)."""
+    """The context and the reply of chosen examples, put together from the turns alone, for transcripts kept without ``context``."""
     chosen = examples.select(conv_col, F.col("position").alias("example"), "segment")
     before = transcript.select(conv_col, F.struct("position", "segment").alias("turn"))
     joined = chosen.join(before, conv_col).filter(F.col("turn.position") < F.col("example"))
@@ -99,7 +110,7 @@ def digest_conversations(transcript: DataFrame, conv_col: str = "conv_id") -> Da
     """What can be read back from a transcript, a row for each conversation.
 
     ``n_turns`` and ``turns_sha256`` cover roles and texts; ``loss_chars`` and
-    ``loss_sha256`` the text under the loss mask, the targets of all examples in
+    ``loss_sha256`` the text under the loss mask, cut out of the written examples, in
     order; ``formatted_chars`` the transcript itself.
     """
 
@@ -112,7 +123,7 @@ def digest_conversations(transcript: DataFrame, conv_col: str = "conv_id") -> Da
 
         for batch in batches:
             rows = []
-            for conv, start, segment, a, b in batch.itertuples(index=False):
+            for conv, segment, target in batch.itertuples(index=False):
                 conv = None if pd.isna(conv) else conv
                 if state is None or conv != current:
                     if state:
@@ -121,8 +132,8 @@ def digest_conversations(transcript: DataFrame, conv_col: str = "conv_id") -> Da
                 role, text = parse_turn(segment)
                 state[0] += 1
                 state[1].update(f"{role}\n{text}\n".encode("utf-8", "replace"))
-                if not pd.isna(a):
-                    target = unescape(segment[int(a) - start : int(b) - start])
+                if not pd.isna(target):
+                    target = unescape(target)
                     state[2] += len(target)
                     state[3].update(target.encode("utf-8", "replace"))
                 state[4] += len(segment)
@@ -131,6 +142,8 @@ def digest_conversations(transcript: DataFrame, conv_col: str = "conv_id") -> Da
             yield pd.DataFrame([row()], columns=range(6), dtype=object).set_axis(columns, axis=1)
 
     schema = f"{conv_col} string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    ordered = _in_order(transcript, conv_col, "position")
-    digests = ordered.select(as_text(conv_col), "start", "segment", "target_start", "target_end").mapInPandas(run, schema)
+    # Targets are cut out first, so that no context is shuffled.
+    target = F.concat("context", "segment").substr((F.col("target_start") + 1).cast("int"), (F.col("target_end") - F.col("target_start")).cast("int"))
+    ordered = _in_order(transcript.select(conv_col, "position", "segment", target.alias("target")), conv_col, "position")
+    digests = ordered.select(as_text(conv_col), "segment", "target").mapInPandas(run, schema)
     return digests.withColumn(conv_col, F.col(conv_col).cast(dict(transcript.dtypes)[conv_col]))

@@ -30,3 +30,13 @@ def test_transcripts_and_examples(spark):
     examples = write_out_examples(transcript, transcript.filter("target_start is not null")).orderBy("example").collect()
     assert [(r["context"], r["reply"][:8]) for r in examples] == [("[INST]hi[/INST]", "<s>hello"), ("[INST]hi[/INST]<s>hello</s>[INST][/INST]", r"<s><\/s>")]
     assert digest_conversations(transcript.filter("conv_id < 0")).count() == 0
+
+
+def test_each_reply_is_written_out_with_all_text_before_it(spark):
+    turns = [(c, i, ("user", "assistant")[i % 2], f"turn {i} é") for c in (1, 2) for i in range(7)]
+    transcript = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    for conv in (1, 2):
+        rows = transcript.filter(f"conv_id = {conv}").orderBy("position").collect()
+        before = ["".join(r["segment"] for r in rows[:i]) for i in range(7)]
+        assert [r["context"] for r in rows] == [None, before[1], None, before[3], None, before[5], None]
+        assert [(r["context"] + r["segment"])[r["target_start"] : r["target_end"]] for r in rows[1::2]] == ["turn 1 é", "turn 3 é", "turn 5 é"]
