@@ -12,7 +12,7 @@ _LOCAL_WORK: dict[int, str] = {}
 
 # Layout version of stored tables, changelogs and stream checkpoints under the work folder.
 # A change to their schemas bumps it, so a new layout never resumes from old state.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def build_session(master: str = "local[*]", app_name: str = "stylepulse", shuffle_partitions: int = 8) -> SparkSession:

@@ -1,9 +1,9 @@
 """Streaming weekly funnels: keep distinct-session counts current as click events arrive.
 
-Each micro-batch is reduced to step flags, one row per (cell, session), and
-written to the batch's own folder.  The current mart merges the flags of all
-batches and counts them, so no event is dropped however late it arrives, a
-repeated event changes nothing, and no state is held in the executors.
+Each micro-batch is joined to the catalogue and written, cut down to cell, session
+and event type, to the batch's own folder.  The current mart counts the sessions of
+all batches at once, so no event is dropped however late it arrives, a repeated
+event changes nothing, and no state is held in the executors.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stylepulse.operators.funnel import SESSION_FLAGS, coarsen_session_flags, count_flagged_sessions, session_flags
+from stylepulse.operators.funnel import session_funnel
 from stylepulse.sources.staging import events_with_products
 from stylepulse.streaming.changelog import batch_writer, read_changelog
 
@@ -35,7 +35,7 @@ def start_funnel_stream(
     writer = (
         events.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_writer(sink_path, lambda b: session_flags(events_with_products(b, products), list(keys))))
+        .foreachBatch(batch_writer(sink_path, lambda b: events_with_products(b, products).select(*keys, "session_id", "event_type")))
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -45,6 +45,4 @@ def start_funnel_stream(
 
 def current_funnel(spark: SparkSession, sink_path: str, keys: Sequence[str], key_schema: str) -> DataFrame:
     """The funnel mart as of the last written batch: sessions per cell and step, plus rates."""
-    schema = f"{key_schema}, session_id string, {', '.join(f'{f} boolean' for f in SESSION_FLAGS)}"
-    flags = read_changelog(spark, sink_path, schema)
-    return count_flagged_sessions(coarsen_session_flags(flags, keys), keys)
+    return session_funnel(read_changelog(spark, sink_path, f"{key_schema}, session_id string, event_type string"), keys)
