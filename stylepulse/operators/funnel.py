@@ -1,22 +1,21 @@
 """Weekly session funnels: distinct viewing, carting and buying sessions per cell.
 
-The exact funnel is computed in two aggregation steps instead of three
-``count(DISTINCT ...)`` columns: first one row per (cell, session) with a flag
-per step, then a count of flagged sessions per cell.  Spark plans that as two
-hash aggregates with map-side partial aggregation and no ``Expand`` (which
-would triple the click rows before the shuffle).  The first shuffle is keyed
-by cell and session, so a hot product's cell is spread over many tasks.
+The exact funnel marks the first click of every (cell, session, step) and counts
+the marks.  Clicks are shuffled before anything is held in memory, and then
+sorted, which can spill; so the memory of a task follows its share of the clicks
+and not how well the click log is compressed.  The sessions of a cell are dealt
+into a few parts, so a hot product's cell is spread over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stylepulse.functions.expressions import safe_divide
-from stylepulse.sources.staging import events_with_products
+from stylepulse.sources.staging import events_with_products, stage_products, stage_web_events
 
 # Event types counted by the funnel, by step.
 VIEW, CART, BUY = "page_view", "add_to_cart", "purchase"
@@ -33,38 +32,73 @@ def with_funnel_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-SESSION_FLAGS = ("_viewed", "_carted", "_bought")
+STEP_COUNTS = {VIEW: "traffic_sessions", CART: "atc_sessions", BUY: "purchase_sessions"}
+#: Parts that the sessions of a cell are dealt into.
+CELL_PARTS = 4
+_GROUP = "group_"
 
 
-def session_flags(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per (cell, session) with a flag per funnel step the session reached in the cell."""
-    et = F.col("event_type")
-    return events.groupBy(*keys, "session_id").agg(
-        F.bool_or(et == VIEW).alias("_viewed"),
-        F.bool_or(et == CART).alias("_carted"),
-        F.bool_or(et == BUY).alias("_bought"),
-    )
+def count_sessions(events: DataFrame, keys: Sequence[str], group_keys: Sequence[str] | None = None) -> DataFrame:
+    """Per cell of ``keys``: the sessions that reach each step (NULL sessions never count).
 
+    ``group_keys``, some of the keys, make coarser cells.  Columns ``group_...`` count
+    each session of a coarser cell in just one of the cells inside it, so that
+    ``group_funnel`` gets the coarser funnel from them without the clicks.
+    """
+    group = list(group_keys or keys)
+    finer = [k for k in keys if k not in group]
+    step = F.coalesce(*[F.when(F.col("event_type") == name, F.lit(i)) for i, name in enumerate(STEP_COUNTS)]).cast("tinyint")
+    part = F.pmod(F.xxhash64("session_id"), F.lit(CELL_PARTS)).cast("tinyint")
+    clicks = events.select(*keys, "session_id", step.alias("_step"), part.alias("_part")).repartition(*group, "_part")
+    # Sorted by a hash first, rows are compared by their text only where the hashes agree.
+    same = [*group, "session_id", "_step"]
+    clicks = clicks.withColumn("_hash", F.xxhash64(*same))
+    w = Window.partitionBy("_hash", "_part", *same).orderBy(*(finer or ["_step"]))
+    marked = clicks.select(*keys, "session_id", "_step", F.row_number().over(w).alias("_row"), F.rank().over(w).alias("_rank"))
+    counts = []
+    for i, name in enumerate(STEP_COUNTS.values()):
+        reached = F.col("session_id").isNotNull() & (F.col("_step") == i)
+        counts.append(F.count_if(reached & (F.col("_row") == F.col("_rank"))).alias(name))
+        if group_keys:
+            counts.append(F.count_if(reached & (F.col("_row") == 1)).alias(_GROUP + name))
+    return marked.groupBy(*keys).agg(*counts)
+
+
+def _number_styles(products: DataFrame) -> DataFrame:
+    """Catalogue rows with numbers for their style and for their brand cell, which take less room than the text.
+
+    Rows that share the attributes get the number of the lowest of them: its product,
+    and its place among that product's rows, as a product may be listed again with
+    other attributes.
+    """
+    attributes = {"style": STYLE_FUNNEL_KEYS[2:], "group": BRAND_FUNNEL_KEYS[2:]}
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(*attributes["style"]))
+    listed = stage_products(products).filter("product_id IS NOT NULL").withColumn("_row", F.struct("product_id", place.alias("place")))
+    for name, same in attributes.items():
+        lowest = F.min("_row").over(Window.partitionBy(*same))
+        listed = listed.withColumn("_lowest", lowest).withColumns({f"{name}_{part}": F.col(f"_lowest.{part}") for part in ("product_id", "place")})
+    return listed
 
-def coarsen_session_flags(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Session flags of finer cells regrouped to coarser ``keys`` (a subset of the finer ones).
 
-    A session reaches a step in the coarse cell when it reached it in any of
-    the fine cells inside it, so the brand funnel follows from the style
-    funnel's session rows without touching the click log again.
-    """
-    return flags.groupBy(*keys, "session_id").agg(*[F.bool_or(f).alias(f) for f in SESSION_FLAGS])
+def count_style_sessions(events: DataFrame, products: DataFrame) -> DataFrame:
+    """``count_sessions`` by style, with the brand funnel's cells as the coarser ones, over raw events and catalogue."""
+    listed = _number_styles(products)
+    style, group = (["style_product_id", "style_place"], ["group_product_id", "group_place"])
+    clicks = stage_web_events(events).join(listed.select("product_id", *group, *style), "product_id")
+    counts = count_sessions(clicks, ["week_start", "region", *group, *style], ["week_start", "region", *group])
+    names = listed.select(*style, *STYLE_FUNNEL_KEYS[2:]).distinct()
+    counted = [c for name in STEP_COUNTS.values() for c in (name, _GROUP + name)]
+    return counts.join(names, style).select(*STYLE_FUNNEL_KEYS, *counted)
 
 
-def count_flagged_sessions(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per cell: sessions that reached each step (NULL sessions never count), plus both rates."""
-    has_session = F.col("session_id").isNotNull()
-    counts = flags.groupBy(*keys).agg(
-        F.count_if(F.col("_viewed") & has_session).alias("traffic_sessions"),
-        F.count_if(F.col("_carted") & has_session).alias("atc_sessions"),
-        F.count_if(F.col("_bought") & has_session).alias("purchase_sessions"),
-    )
-    return with_funnel_rates(counts)
+def cell_funnel(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The funnel of the cells that ``count_sessions`` has counted."""
+    return with_funnel_rates(counts.select(*keys, *STEP_COUNTS.values()))
+
+
+def group_funnel(counts: DataFrame, group_keys: Sequence[str]) -> DataFrame:
+    """The funnel of the coarser cells that ``count_sessions`` was given."""
+    return with_funnel_rates(counts.groupBy(*group_keys).agg(*[F.sum(_GROUP + c).alias(c) for c in STEP_COUNTS.values()]))
 
 
 def session_funnel(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,7 +108,7 @@ def session_funnel(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows of other event types still create a cell (possibly all zeros); NULL
     keys form their own cells; NULL session ids are never counted.
     """
-    return count_flagged_sessions(session_flags(events, list(keys)), list(keys))
+    return cell_funnel(count_sessions(events, keys), keys)
 
 
 def approx_session_funnel(events: DataFrame, keys: Sequence[str], lg_config_k: int = 12) -> DataFrame:
@@ -109,7 +143,7 @@ def brand_weekly_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
 
 def style_weekly(events: DataFrame, products: DataFrame) -> DataFrame:
     """Funnel by week and the full style key (region, brand, gender, category, silhouette, color)."""
-    return session_funnel(events_with_products(events, products), STYLE_FUNNEL_KEYS)
+    return cell_funnel(count_style_sessions(events, products), STYLE_FUNNEL_KEYS)
 
 
 def category_region_weekly_funnel(events: DataFrame, products: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from stylepulse.config import STYLE_KEY, TrendConfig
 from stylepulse.operators import funnel, reconcile, reports, sales
 from stylepulse.operators.backtest import trend_table
 from stylepulse.sources import sinks
-from stylepulse.sources.staging import events_with_products, stage_products, stage_receipts
+from stylepulse.sources.staging import stage_products, stage_receipts
 from stylepulse.sources.tables import RAW_INPUTS, Inputs, missing_inputs, read_input
 from stylepulse.sources.versions import TableChanges
 
@@ -29,8 +29,8 @@ EXTRACT_NAMES = ("brand_weekly_performance", "collection_health", "style_weekly"
 SNAPSHOT_REPORT = "trend_snapshot"
 # Marts are written sorted by week within each file, so week-range slices skip row groups.
 BY_WEEK = ["week_start"]
-# Work table of the marts job: step flags per style cell and session.
-STYLE_SESSIONS = "style_session_flags"
+# Work table of the marts job: sessions per style cell, from which both funnels follow.
+STYLE_COUNTS = "style_session_counts"
 
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -69,14 +69,13 @@ class _StoredInputs(Inputs):
 def write_weekly_marts(raw: Inputs, keep: Callable[[DataFrame, str, str], DataFrame]) -> dict[str, DataFrame]:
     """The four weekly marts of the raw tables; ``keep(df, layer, name)`` stores each and returns the stored rows.
 
-    The click log is scanned and joined once: flags of every (style cell, session)
-    are stored, the style funnel counts them, and the brand funnel regroups them to
-    its coarser cell.  The performance mart is built from the two marts it joins.
+    The click log is scanned, joined and shuffled once: the sessions of every style
+    cell are counted so that the counts also add up to the brand funnel's coarser
+    cells.  The performance mart is built from the two marts it joins.
     """
     products = stage_products(raw.products)
-    flags = keep(funnel.session_flags(events_with_products(raw.web_events, raw.products), funnel.STYLE_FUNNEL_KEYS), "work", STYLE_SESSIONS)
-    brand_flags = funnel.coarsen_session_flags(flags, funnel.BRAND_FUNNEL_KEYS)
-    marts = {"brand_weekly_funnel": keep(funnel.count_flagged_sessions(brand_flags, funnel.BRAND_FUNNEL_KEYS), "mart", "brand_weekly_funnel")}
+    counts = keep(funnel.count_style_sessions(raw.web_events, raw.products), "work", STYLE_COUNTS)
+    marts = {"brand_weekly_funnel": keep(funnel.group_funnel(counts, funnel.BRAND_FUNNEL_KEYS), "mart", "brand_weekly_funnel")}
     health = sales.collection_health(
         sales.collection_sales(sales.staged_order_lines(raw.shop_orders, raw.order_items), products),
         sales.collection_receipts(stage_receipts(raw.inventory_receipts), products),
@@ -84,7 +83,7 @@ def write_weekly_marts(raw: Inputs, keep: Callable[[DataFrame, str, str], DataFr
     marts["collection_health"] = keep(health, "mart", "collection_health")
     performance = sales.brand_weekly_performance(marts["brand_weekly_funnel"], marts["collection_health"])
     marts["brand_weekly_performance"] = keep(performance, "mart", "brand_weekly_performance")
-    marts["style_weekly"] = keep(funnel.count_flagged_sessions(flags, funnel.STYLE_FUNNEL_KEYS), "mart", "style_weekly")
+    marts["style_weekly"] = keep(funnel.cell_funnel(counts, funnel.STYLE_FUNNEL_KEYS), "mart", "style_weekly")
     return marts
 
 
