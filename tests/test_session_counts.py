@@ -33,7 +33,10 @@ def _cells(df, keys):
 
 
 def test_style_counts_keep_listings_apart(shop):
-    cells = _cells(funnel.style_weekly(*shop).filter("region = 'NA'"), ("brand", "silhouette", "color"))
+    keys = funnel.STYLE_FUNNEL_KEYS
+    counted = funnel.cell_funnel(funnel.count_style_sessions(*shop), keys)
+    assert _cells(counted, keys) == _cells(funnel.style_weekly(*shop), keys)
+    cells = _cells(counted.filter("region = 'NA'"), ("brand", "silhouette", "color"))
     assert cells == {
         ("A", "Slim", "Black"): (1, 0, 2),
         ("A", "Slim", None): (1, 0, 2),
@@ -53,6 +56,5 @@ def test_style_counts_add_up_to_the_brand_funnel(shop):
 def test_clicks_are_shuffled_before_they_are_grouped(shop):
     # Grouping a whole part of the click log at once would take memory by what the part holds unpacked.
     plan = funnel.style_weekly(*shop)._jdf.queryExecution().executedPlan().toString()
-    clicks = plan[plan.index("REPARTITION_BY_COL") :]
-    assert "Aggregate" in plan[: plan.index("REPARTITION_BY_COL")]
-    assert "Aggregate" not in clicks[: clicks.index("BroadcastExchange") if "BroadcastExchange" in clicks else clicks.index("Window")]
+    above, below = plan.split("REPARTITION_BY_COL")
+    assert "Aggregate" in above and "Aggregate" not in below
