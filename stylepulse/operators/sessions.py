@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stylepulse.functions.expressions import money_sum
+from stylepulse.session import shared_work_dir
 
 #: Minutes before an order in which its purchase click must lie; also the length of a time bucket.
 LOOK_BACK_MINUTES = 5
 #: Products of a session that are paired in one step; longer sessions take several, dealt out over all tasks.
 BASKET_SLICE = 64
+#: Pairs of products that one task counts and ranks, so that it can do so in memory.
+PAIRS_A_TASK = 1_000_000
 
 
 def _bucket(ts: Column) -> Column:
@@ -54,21 +59,36 @@ def link_orders_to_sessions(orders: DataFrame, items: DataFrame, events: DataFra
     return linked.select("order_id", "user_id", "session_id", "purchase_ts", "revenue_gross")
 
 
-def shared_sessions(views: DataFrame) -> DataFrame:
+def session_baskets(views: DataFrame) -> DataFrame:
+    """``products``, the sorted different products of each session; stored, as they are read several times.
+
+    Views are shuffled once, by session: what is repeated is dropped where the
+    session is put together.
+    """
+    views = views.select("session_id", "product_id").repartition("session_id").distinct()
+    baskets = views.groupBy("session_id").agg(F.array_sort(F.collect_list("product_id")).alias("products")).select("products")
+    path = f"{shared_work_dir(views.sparkSession)}/sessions/baskets-{uuid.uuid4().hex}"
+    baskets.write.parquet(path)
+    return views.sparkSession.read.schema(baskets.schema).parquet(path)
+
+
+def shared_sessions(baskets: DataFrame) -> DataFrame:
     """``a``, ``b`` and ``shared``: the sessions that hold both products, for ``a < b``.
 
-    ``views`` has each ``session_id`` and ``product_id`` once.  A session is a sorted
-    array of products; each slice of it is paired with all that follows.
+    Each slice of a session's sorted products is paired with all that follows.  The
+    tasks that count the pairs grow in number with the pairs, not in size.
     """
-    baskets = views.groupBy("session_id").agg(F.array_sort(F.collect_list("product_id")).alias("products")).filter(F.size("products") > 1)
+    size = F.size("products").cast("long")
+    n_pairs = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, int(n_pairs // PAIRS_A_TASK) + 1)
     starts = F.sequence(F.lit(1), F.size("products"), F.lit(BASKET_SLICE))
-    slices = baskets.select("products", F.explode(starts).alias("start")).select(
+    slices = baskets.filter(size > 1).select("products", F.explode(starts).alias("start")).select(
         F.slice("products", F.col("start"), BASKET_SLICE).alias("these"), F.slice("products", F.col("start"), F.size("products")).alias("rest")
     )
     long = F.size("rest") > BASKET_SLICE
     dealt_out = slices.filter(long).repartition(F.xxhash64("these", F.size("rest")))
     pairs = slices.filter(~long).unionByName(dealt_out).select(F.explode("these").alias("a"), "rest").select("a", F.explode("rest").alias("b"))
-    return pairs.filter("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return pairs.filter("a < b").repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
 def products_viewed_together(events: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
@@ -79,10 +99,10 @@ def products_viewed_together(events: DataFrame, products: DataFrame, top: int =
     """
     known = products.select("product_id").distinct()
     viewed = events.filter("event_type = 'page_view' AND session_id IS NOT NULL AND product_id IS NOT NULL")
-    views = viewed.select("session_id", "product_id").join(known, "product_id", "left_semi").distinct()
-    shared = shared_sessions(views)
+    baskets = session_baskets(viewed.join(known, "product_id", "left_semi"))
+    shared = shared_sessions(baskets)
     # One row for each product of the catalogue.
-    sessions = views.groupBy("product_id").agg(F.count("*").alias("n"))
+    sessions = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("n"))
     of_a, of_b = (sessions.select(F.col("product_id").alias(c), F.col("n").alias(f"n_{c}")) for c in "ab")
     alike = shared.join(of_a, "a").join(of_b, "b").withColumn("similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared")))
     both = F.inline(F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("other_product_id")) for x, y in ("ab", "ba")]))

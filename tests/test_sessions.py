@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from stylepulse.operators import sessions as operators
 from stylepulse.operators.sessions import link_orders_to_sessions, products_viewed_together
 from stylepulse.sources.tables import ddl
 
@@ -79,3 +80,14 @@ def test_products_viewed_together_equal_a_count_of_all_pairs(spark):
         partners = sorted((-n / (seen[a] + seen[b] - n), a + b - p, n) for (a, b), n in both.items() if p in (a, b))
         expected |= {(p, rank, other, n, -s) for rank, (s, other, n) in enumerate(partners[:10], 1)}
     assert {tuple(r) for r in products_viewed_together(events.union(carts), products).collect()} == expected
+
+
+def test_pairs_are_counted_in_more_tasks_when_there_are_more(spark, monkeypatch):
+    views = [(NOON, NOON.date(), 1, f"s{s}", "NA", "page_view", p) for s in range(3) for p in range(100)]
+    baskets = operators.session_baskets(spark.createDataFrame(views * 2, ddl("web_events")))
+    assert [len(r.products) for r in baskets.collect()] == [100] * 3
+    monkeypatch.setattr(operators, "PAIRS_A_TASK", 100)
+    shared = operators.shared_sessions(baskets)
+    # 3 * 4950 pairs; sessions that are counted together need no further shuffle.
+    assert shared.rdd.getNumPartitions() == 149
+    assert [tuple(r) for r in shared.groupBy("shared").count().collect()] == [(3, 4950)]
