@@ -178,8 +178,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     size = (F.octet_length("shingles") / 8).cast("long")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"), size.alias("size_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"), size.alias("size_b"))
-    # Many sets have the same partner, so few whole sets travel on this side.
-    right = right.join(pairs.select("b").distinct(), "b", "left_semi")
+    # Only the sets of these pairs travel, and each once for all its partners.
+    left, right = (side.join(pairs.select(key).distinct(), key, "left_semi") for side, key in ((left, "a"), (right, "b")))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.pandas_udf(run, "long")("left", "right"))
     return both.select("a", "b", "size_a", "size_b", "common")
 
@@ -189,17 +189,27 @@ def _linked() -> Column:
 
 
 def _shared_lists(index: DataFrame) -> DataFrame:
-    """The members of lists in which two sets can be linked: one of them has room for a set of its own size.
+    """The members of lists that can be linked there, as far as the room in the list and the next sizes in it tell.
 
-    Hot lists are taken to be such, and are spread over many tasks.
+    Hot lists are kept whole, and are spread over many tasks.  ``central`` is highest
+    for the set from which the others of a family were made: it is in the longest
+    lists, and has no shingles of its own that come before theirs.
     """
     part = F.when(F.col("hot"), F.pmod(F.xxhash64("set_id"), F.lit(_HOT_PARTS))).otherwise(0)
     whole = Window.partitionBy("shingle", "part")
-    ends = index.withColumn("part", part).withColumns(
-        {"_lo": F.min("set_id").over(whole), "_hi": F.max("set_id").over(whole), "_room": F.max(_enough(F.col("size") - F.col("position"), 2 * F.col("size"))).over(whole)}
+    room = F.col("size") - F.col("position")
+    # Above zero, the set can lack more shingles and still be linked with one of its own size.
+    spare = (100 + PERCENT) * room - 2 * PERCENT * F.col("size")
+    ends = index.withColumns({"part": part, "spare": spare}).withColumns(
+        {"_lo": F.min("set_id").over(whole), "_hi": F.max("set_id").over(whole), "_most": F.max("spare").over(whole), "_length": F.count("*").over(whole)}
     )
-    shared = ends.filter("hot or (_lo < _hi and _room)").select("shingle", "set_id", "size", "position").distinct()
-    return stored(shared.withColumn("lists", F.count("*").over(Window.partitionBy("set_id"))), "shingle-lists")
+    shared = ends.filter("hot or (_lo < _hi and _most >= 0)").dropDuplicates(["shingle", "part", "set_id"])
+    by_size = whole.orderBy("size")
+    shared = shared.withColumns({"_smaller": F.lag("size").over(by_size), "_larger": F.lead("size").over(by_size)})
+    has_partner = (100 * F.col("_smaller") >= PERCENT * F.col("size")) | _enough(room, F.col("size") + F.col("_larger"))
+    weight = F.col("_length") * F.when(F.col("hot"), _HOT_PARTS).otherwise(1) * F.greatest("spare", F.lit(0)).cast("double")
+    members = shared.filter(F.col("hot") | has_partner).select("shingle", "set_id", "size", "position", weight.alias("_weight"))
+    return stored(members.withColumn("central", F.sum("_weight").over(Window.partitionBy("set_id"))).drop("_weight"), "shingle-lists")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, lists: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -274,7 +284,7 @@ def _families(links: DataFrame) -> DataFrame:
 
 def _family_links(lists: DataFrame, components: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between sets of different components, derived from the overlaps of their leaders."""
-    known = _with_component(lists.drop("lists"), components)
+    known = _with_component(lists.drop("central"), components)
     is_open = known.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("shingle")
     own = {"leader": F.coalesce("leader", "set_id"), "gain": F.coalesce("gain", F.lit(0)), "loss": F.coalesce("loss", F.lit(0))}
     members = stored(known.join(is_open, "shingle").join(families, "set_id", "left").withColumns(own), "open-lists")
@@ -307,8 +317,7 @@ def _family_links(lists: DataFrame, components: DataFrame, families: DataFrame,
 
 def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all sets with a link."""
-    # The set in most lists has most in common with the others.
-    central = _leader_links(lists, None, -F.col("lists"), sets)
+    central = _leader_links(lists, None, -F.col("central"), sets)
     # A leader may have a leader itself; longer chains only cost the next round some comparisons.
     above = central.select(F.col("a").alias("b"), F.col("b").alias("top"))
     labels = central.join(above, "b", "left").select(F.col("a").alias("node"), F.coalesce("top", "b").alias("component"))

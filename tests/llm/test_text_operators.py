@@ -12,7 +12,7 @@ import numpy as np
 from made_up import WORDS, prose
 from pyspark.sql import functions as F
 
-from stylepulse.llm import licences, toxicity
+from stylepulse.llm import jaccard, licences, toxicity
 from stylepulse.llm.decontamination import drop_leaks, fewest_edits, find_test_items
 from stylepulse.llm.jaccard import Shingler, _meet, group_near_duplicates, keep_one_of_each
 from stylepulse.llm.licences import find_licences
@@ -261,6 +261,29 @@ def test_links_between_families_of_near_copies_are_found(spark):
     assert {tuple(r) for r in group_near_duplicates(docs).collect()} == _groups(docs.collect())
 
 
+def test_edited_copies_meet_their_original_and_not_each_other(spark, monkeypatch):
+    rng, n, pairs = random.Random(11), 400, []
+    original = prose(900, 150).split()
+    texts = [" ".join(original)]
+    for copy in range(n):  # made-up misspellings, in half of the copies too many for a link
+        edited = list(original)
+        for at in rng.sample(range(len(original)), rng.randrange(1, 9)):
+            edited[at] += f"x{copy}"
+        texts.append(" ".join(edited))
+    store = jaccard.stored
+
+    def counted(df, name):
+        table = store(df, name)
+        if name.endswith("-pairs"):
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in group_near_duplicates(docs).collect()} == _groups(docs.collect())
+    assert sum(pairs) < 4 * n
+
+
 def test_pages_with_a_common_frame_never_meet(spark):
     frame, n = prose(700, 850), 300
     docs = spark.createDataFrame([(i, f"{frame} page{i} {prose(800 + i, 150)}") for i in range(n)], "doc_id long, text string")
